@@ -7,8 +7,9 @@ lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pgfleet.operators import counters, feed
+from pgfleet.operators import counters, feed, fleet
 from pgfleet.sources.tables import FleetTables
 
 
@@ -85,3 +86,27 @@ def counter_events(spark: SparkSession, base: str) -> DataFrame:
 def counter_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Counter rates far from the server's hourly norm on the last day."""
     return counters.counter_rate_anomalies(FleetTables(spark, base))
+
+
+def connection_saturation(spark: SparkSession, base: str) -> DataFrame:
+    """Episodes of at least 80 percent connection usage per server."""
+    t = FleetTables(spark, base)
+    pct = feed.fixed_metric_rows(t, ["database"]).filter(F.col("stat_name") == F.lit("pg_stat_database.backends_pct"))
+    return fleet.connection_saturation(pct, t.snapshots())
+
+
+def replication_lag_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Episodes of a streaming replica at least 16 MiB behind its primary."""
+    t = FleetTables(spark, base)
+    return fleet.replication_lag_alerts(feed.replica_lag(t), t.snapshots().filter(~F.col("is_in_recovery")))
+
+
+def snapshot_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Holes in each server's snapshot series."""
+    return fleet.snapshot_gaps(FleetTables(spark, base).snapshots())
+
+
+def instance_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Current inventory of the fleet."""
+    t = FleetTables(spark, base)
+    return fleet.instance_inventory(t.snapshots(), t.raw("server_catalog"), t.clean("replica_status"))

@@ -14,39 +14,69 @@ K = ["instance_id", "snapshot_ts"]
 KD = K + ["dbname"]
 
 
-def _fields(spec: str) -> list[T.StructField]:
-    schema = T._parse_datatype_string(spec)
-    return list(schema.fields)
+STR, TS, BOOL = T.StringType(), T.TimestampType(), T.BooleanType()
+INT, LONG, SHORT, DOUBLE = T.IntegerType(), T.LongType(), T.ShortType(), T.DoubleType()
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType(_fields(spec))
+def _f(name: str, dtype: T.DataType) -> T.StructField:
+    return T.StructField(name, dtype, True)
 
 
-KEY_SPEC = "instance_id string, snapshot_ts timestamp"
-
-INSTANCE_STATE = _schema(
-    KEY_SPEC
-    + ", server_version string, is_in_recovery boolean, max_connections int,"
-    " current_location string, last_replay_ts timestamp, collect_end_ts timestamp,"
-    " ingest_ts timestamp"
+INSTANCE_STATE = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("server_version", STR),
+        _f("is_in_recovery", BOOL),
+        _f("max_connections", INT),
+        _f("current_location", STR),
+        _f("last_replay_ts", TS),
+        _f("collect_end_ts", TS),
+        _f("ingest_ts", TS),
+    ]
 )
 
 # Both server layouts in one schema: 9.6 exports fill the two wait columns,
 # 9.5 exports fill ``waiting``.
-SESSIONS = _schema(
-    KEY_SPEC
-    + ", pid int, usename string, datname string, client_addr string,"
-    " application_name string, xact_start timestamp, query_start timestamp,"
-    " state_change timestamp, wait_event_type string, wait_event string,"
-    " waiting boolean, state string, query string, ingest_ts timestamp"
+SESSIONS = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("pid", INT),
+        _f("usename", STR),
+        _f("datname", STR),
+        _f("client_addr", STR),
+        _f("application_name", STR),
+        _f("xact_start", TS),
+        _f("query_start", TS),
+        _f("state_change", TS),
+        _f("wait_event_type", STR),
+        _f("wait_event", STR),
+        _f("waiting", BOOL),
+        _f("state", STR),
+        _f("query", STR),
+        _f("ingest_ts", TS),
+    ]
 )
 
-LOCK_ENTRIES = _schema(
-    KEY_SPEC
-    + ", locktype string, database bigint, relation bigint, page int, tuple smallint,"
-    " virtualxid string, transactionid bigint, classid bigint, objid bigint,"
-    " objsubid smallint, pid int, mode string, granted boolean"
+LOCK_ENTRIES = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("locktype", STR),
+        _f("database", LONG),
+        _f("relation", LONG),
+        _f("page", INT),
+        _f("tuple", SHORT),
+        _f("virtualxid", STR),
+        _f("transactionid", LONG),
+        _f("classid", LONG),
+        _f("objid", LONG),
+        _f("objsubid", SHORT),
+        _f("pid", INT),
+        _f("mode", STR),
+        _f("granted", BOOL),
+    ]
 )
 
 DATABASE_COUNTERS = [
@@ -65,10 +95,26 @@ DATABASE_COUNTERS = [
     "deadlocks",
 ]
 
-DATABASE_STATS = _schema(
-    KEY_SPEC
-    + ", datname string, numbackends int, "
-    + ", ".join(f"{c} bigint" for c in DATABASE_COUNTERS)
+DATABASE_STATS = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("datname", STR),
+        _f("numbackends", INT),
+        _f("xact_commit", LONG),
+        _f("xact_rollback", LONG),
+        _f("blks_read", LONG),
+        _f("blks_hit", LONG),
+        _f("tup_returned", LONG),
+        _f("tup_fetched", LONG),
+        _f("tup_inserted", LONG),
+        _f("tup_updated", LONG),
+        _f("tup_deleted", LONG),
+        _f("conflicts", LONG),
+        _f("temp_files", LONG),
+        _f("temp_bytes", LONG),
+        _f("deadlocks", LONG),
+    ]
 )
 
 BGWRITER_COUNTERS = [
@@ -84,70 +130,191 @@ BGWRITER_COUNTERS = [
     "buffers_alloc",
 ]
 
-BGWRITER = _schema(
-    KEY_SPEC
-    + ", checkpoint_write_time double, checkpoint_sync_time double,"
-    " checkpoints_timed bigint, checkpoints_req bigint, buffers_checkpoint bigint,"
-    " buffers_clean bigint, maxwritten_clean bigint, buffers_backend bigint,"
-    " buffers_backend_fsync bigint, buffers_alloc bigint"
+BGWRITER = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("checkpoint_write_time", DOUBLE),
+        _f("checkpoint_sync_time", DOUBLE),
+        _f("checkpoints_timed", LONG),
+        _f("checkpoints_req", LONG),
+        _f("buffers_checkpoint", LONG),
+        _f("buffers_clean", LONG),
+        _f("maxwritten_clean", LONG),
+        _f("buffers_backend", LONG),
+        _f("buffers_backend_fsync", LONG),
+        _f("buffers_alloc", LONG),
+    ]
 )
 
-REPLICA_STATUS = _schema(
-    KEY_SPEC
-    + ", application_name string, state string, sent_location string,"
-    " replay_location string"
+REPLICA_STATUS = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("application_name", STR),
+        _f("state", STR),
+        _f("sent_location", STR),
+        _f("replay_location", STR),
+    ]
 )
 
-STATEMENTS = _schema(
-    KEY_SPEC
-    + ", userid bigint, dbid bigint, queryid bigint, query string, calls bigint,"
-    " total_time double, blk_read_time double, blk_write_time double"
+STATEMENTS = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("userid", LONG),
+        _f("dbid", LONG),
+        _f("queryid", LONG),
+        _f("query", STR),
+        _f("calls", LONG),
+        _f("total_time", DOUBLE),
+        _f("blk_read_time", DOUBLE),
+        _f("blk_write_time", DOUBLE),
+    ]
 )
 
-SERVER_CATALOG = _schema(
-    KEY_SPEC
-    + ", roles array<struct<oid: bigint, rolname: string, rolcanlogin: boolean>>,"
-    " databases array<struct<oid: bigint, datname: string>>,"
-    " tablespaces array<struct<oid: bigint, spcname: string>>"
+SERVER_CATALOG = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("roles", T.ArrayType(T.StructType(
+        [
+            _f("oid", LONG),
+            _f("rolname", STR),
+            _f("rolcanlogin", BOOL),
+        ]
+    ))),
+    _f("databases", T.ArrayType(T.StructType(
+        [
+            _f("oid", LONG),
+            _f("datname", STR),
+        ]
+    ))),
+    _f("tablespaces", T.ArrayType(T.StructType(
+        [
+            _f("oid", LONG),
+            _f("spcname", STR),
+        ]
+    ))),
+    ]
 )
 
-SETTINGS = _schema(
-    KEY_SPEC
-    + ", name string, setting string, unit string, vartype string, context string,"
-    " source string, boot_val string, reset_val string, sourcefile string,"
-    " sourceline int"
+SETTINGS = T.StructType(
+    [
+        _f("instance_id", STR),
+        _f("snapshot_ts", TS),
+        _f("name", STR),
+        _f("setting", STR),
+        _f("unit", STR),
+        _f("vartype", STR),
+        _f("context", STR),
+        _f("source", STR),
+        _f("boot_val", STR),
+        _f("reset_val", STR),
+        _f("sourcefile", STR),
+        _f("sourceline", INT),
+    ]
 )
 
 # Element types of the nested per-database catalog dump.
-CATALOG_LISTS = {
-    "namespaces": "oid: bigint, nspname: string",
-    "classes": "oid: bigint, relname: string, relnamespace: bigint, relkind: string,"
-    " relowner: bigint, reltablespace: bigint, reltoastrelid: bigint,"
-    " reloptions: array<string>",
-    "table_stats": "relid: bigint, seq_scan: bigint, seq_tup_read: bigint,"
-    " idx_scan: bigint, idx_tup_fetch: bigint, n_tup_ins: bigint, n_tup_upd: bigint,"
-    " n_tup_del: bigint, n_tup_hot_upd: bigint",
-    "index_stats": "relname: string, indexrelid: bigint, relid: bigint,"
-    " idx_scan: bigint, idx_tup_read: bigint, idx_tup_fetch: bigint",
-    "indexes": "indexrelid: bigint, indrelid: bigint, index_def: string",
-    "relation_files": "relid: bigint, fork: string, bytes: bigint",
-    "attributes": "attrelid: bigint, attnum: smallint, attname: string,"
-    " formatted_type: string, attnotnull: boolean, attisdropped: boolean",
-    "procedures": "oid: bigint, proname: string, pronamespace: bigint,"
-    " proowner: bigint, prolang: bigint, proisagg: boolean, prosecdef: boolean,"
-    " provolatile: string, prosrc: string, identity_arguments: string,"
-    " arguments: string, result_type: string, definition: string",
-    "languages": "oid: bigint, lanname: string",
+CATALOG_LISTS: dict[str, T.StructType] = {
+    "namespaces": T.StructType(
+        [
+            _f("oid", LONG),
+            _f("nspname", STR),
+        ]
+    ),
+    "classes": T.StructType(
+        [
+            _f("oid", LONG),
+            _f("relname", STR),
+            _f("relnamespace", LONG),
+            _f("relkind", STR),
+            _f("relowner", LONG),
+            _f("reltablespace", LONG),
+            _f("reltoastrelid", LONG),
+            _f("reloptions", T.ArrayType(STR)),
+        ]
+    ),
+    "table_stats": T.StructType(
+        [
+            _f("relid", LONG),
+            _f("seq_scan", LONG),
+            _f("seq_tup_read", LONG),
+            _f("idx_scan", LONG),
+            _f("idx_tup_fetch", LONG),
+            _f("n_tup_ins", LONG),
+            _f("n_tup_upd", LONG),
+            _f("n_tup_del", LONG),
+            _f("n_tup_hot_upd", LONG),
+        ]
+    ),
+    "index_stats": T.StructType(
+        [
+            _f("relname", STR),
+            _f("indexrelid", LONG),
+            _f("relid", LONG),
+            _f("idx_scan", LONG),
+            _f("idx_tup_read", LONG),
+            _f("idx_tup_fetch", LONG),
+        ]
+    ),
+    "indexes": T.StructType(
+        [
+            _f("indexrelid", LONG),
+            _f("indrelid", LONG),
+            _f("index_def", STR),
+        ]
+    ),
+    "relation_files": T.StructType(
+        [
+            _f("relid", LONG),
+            _f("fork", STR),
+            _f("bytes", LONG),
+        ]
+    ),
+    "attributes": T.StructType(
+        [
+            _f("attrelid", LONG),
+            _f("attnum", SHORT),
+            _f("attname", STR),
+            _f("formatted_type", STR),
+            _f("attnotnull", BOOL),
+            _f("attisdropped", BOOL),
+        ]
+    ),
+    "procedures": T.StructType(
+        [
+            _f("oid", LONG),
+            _f("proname", STR),
+            _f("pronamespace", LONG),
+            _f("proowner", LONG),
+            _f("prolang", LONG),
+            _f("proisagg", BOOL),
+            _f("prosecdef", BOOL),
+            _f("provolatile", STR),
+            _f("prosrc", STR),
+            _f("identity_arguments", STR),
+            _f("arguments", STR),
+            _f("result_type", STR),
+            _f("definition", STR),
+        ]
+    ),
+    "languages": T.StructType(
+        [
+            _f("oid", LONG),
+            _f("lanname", STR),
+        ]
+    ),
 }
 
-DB_CATALOG = _schema(
-    KEY_SPEC
-    + ", dbname string, "
-    + ", ".join(f"{name} array<struct<{spec}>>" for name, spec in CATALOG_LISTS.items())
+DB_CATALOG = T.StructType(
+    [_f("instance_id", STR), _f("snapshot_ts", TS), _f("dbname", STR)]
+    + [_f(name, T.ArrayType(element)) for name, element in CATALOG_LISTS.items()]
 )
 
-METRIC_DEFS = _schema(
-    "stat_name string, stat_group string, stat_query string, stat_description string"
+METRIC_DEFS = T.StructType(
+    [_f("stat_name", STR), _f("stat_group", STR), _f("stat_query", STR), _f("stat_description", STR)]
 )
 
 TABLES: dict[str, T.StructType] = {
