@@ -123,11 +123,18 @@ def read_feed_stream_history(spark: SparkSession, history: str) -> DataFrame:
 def session_metric_stream(sessions: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Session metrics of a streaming DataFrame of session rows.
 
-    One watermark on ``snapshot_ts`` is shared by all servers; rows behind it
-    are dropped, repeated rows count once, and a snapshot's 17 metric rows are
-    emitted (append mode) once the watermark passes it.
+    A row that arrives (``ingest_ts``) more than ``lateness`` after its
+    snapshot is dropped, so a late snapshot is left out however sparse the
+    other traffic is.  One watermark on ``snapshot_ts``, shared by all
+    servers and ``lateness`` behind the newest snapshot seen, bounds the
+    state: repeated rows count once, and a snapshot's 17 metric rows are
+    emitted (append mode) once the watermark passes it.  A row within the
+    lateness bound is never behind the watermark, because no snapshot seen
+    earlier can be newer than the row's arrival.
     """
-    s = unify_session_layout(sessions).withWatermark("snapshot_ts", lateness).dropDuplicates(IDENTITY["sessions"])
+    on_time = (F.col("ingest_ts") - F.col("snapshot_ts")) <= F.expr(f"INTERVAL {lateness}")
+    s = unify_session_layout(sessions).filter(on_time)
+    s = s.withWatermark("snapshot_ts", lateness).dropDuplicates(IDENTITY["sessions"])
     agg = feed.session_aggregates(s)
     return feed.stack_columns(agg, K, feed.FAMILY_METRICS["session"])
 
