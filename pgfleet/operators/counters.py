@@ -3,8 +3,8 @@
 Counters are kept wide (one row per snapshot, one column per counter) while
 the previous point is looked up, so one window pass over one row per
 snapshot serves all 25 counters; the rows are only stacked into
-``(K, stat_name)`` form afterwards.  The window is partitioned by server and
-ordered by time; one server's series holds one row per poll.
+``(K, stat_name)`` form afterwards.  The lookup windows hold one day of one
+server (see ``series.previous_points``).
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import seconds_between, utc_day, utc_hour, utc_hour_of_day
+from pgfleet.operators.series import previous_points
 from pgfleet.operators.feed import COUNTER_METRICS, FAMILY_METRICS, WAL_METRIC, column_name, feed_wide
 from pgfleet.schemas import K
 from pgfleet.sources.tables import FleetTables
@@ -37,21 +38,16 @@ def counter_points(tables: FleetTables, metrics: Iterable[str] = COUNTER_METRICS
     """
     metrics = [m for m in COUNTER_METRICS if m in set(metrics)]
     wide = feed_wide(tables, _families_for(metrics))
-    w = Window.partitionBy("instance_id").orderBy("snapshot_ts")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    cols: list[Column] = [F.col("instance_id"), F.col("snapshot_ts"), F.col("is_in_recovery")]
+    points = {}
     for m in metrics:
         c = column_name(m)
-        if m == WAL_METRIC:
-            # WAL points exist on primaries only: the previous point is the
-            # latest earlier primary snapshot, whatever lies between.
-            point = F.when(~F.col("is_in_recovery"), F.struct(F.col(c).alias("v"), F.col("snapshot_ts").alias("t")))
-            prev = F.last(point, ignorenulls=True).over(before)
-            cols += [F.col(c), prev["v"].alias(f"{c}__prev"), prev["t"].alias(f"{c}__prev_ts")]
-        else:
-            cols += [F.col(c), F.lag(c).over(w).alias(f"{c}__prev"), F.lag("snapshot_ts").over(w).alias(f"{c}__prev_ts")]
-    lagged = wide.select(*cols)
-    parts = ", ".join(f"'{m}', `{column_name(m)}`, `{column_name(m)}__prev`, `{column_name(m)}__prev_ts`" for m in metrics)
+        pt = F.struct(F.col(c).alias("v"), F.col("snapshot_ts").alias("t"))
+        # WAL points exist on primaries only: the previous point is the
+        # latest earlier primary snapshot, whatever lies between.
+        points[c] = F.when(~F.col("is_in_recovery"), pt) if m == WAL_METRIC else pt
+    base = wide.select("instance_id", "snapshot_ts", "is_in_recovery", *[column_name(m) for m in metrics])
+    lagged = previous_points(base, ["instance_id"], "snapshot_ts", points)
+    parts = ", ".join(f"'{m}', `{column_name(m)}`, `{column_name(m)}__prev`.v, `{column_name(m)}__prev`.t" for m in metrics)
     rows = lagged.select(
         "instance_id",
         "snapshot_ts",

@@ -3,8 +3,8 @@
 Episodes use gaps and islands: the snapshots of a server are numbered in
 time order, the qualifying snapshots are numbered again among themselves,
 and the difference of the two numbers is constant within a run of
-consecutive qualifying snapshots.  The windows hold one row per snapshot of
-one server.
+consecutive qualifying snapshots.  Numbering is done per server and day
+(``series.number_in_order``), so no task holds a server's whole history.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import seconds_between
+from pgfleet.operators.series import number_in_order, previous_points
 from pgfleet.operators.sessions import replica_name
 from pgfleet.schemas import K
 
@@ -22,14 +23,13 @@ LAG_ALERT_BYTES = 16 * 1024 * 1024
 
 def number_snapshots(snapshots: DataFrame) -> DataFrame:
     """(instance_id, snapshot_ts, _seq): distinct snapshots numbered per server in time order."""
-    s = snapshots.select(*K).distinct()
-    return s.withColumn("_seq", F.row_number().over(Window.partitionBy("instance_id").orderBy("snapshot_ts")))
+    return number_in_order(snapshots.select(*K).distinct(), ["instance_id"], "snapshot_ts")
 
 
 def runs(marked: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``_run`` to qualifying rows numbered by ``_seq``: equal within consecutive runs per ``keys``."""
-    w = Window.partitionBy(*keys).orderBy("_seq")
-    return marked.withColumn("_run", F.col("_seq") - F.row_number().over(w))
+    ranked = number_in_order(marked, keys, "snapshot_ts", "_rank")
+    return ranked.withColumn("_run", F.col("_seq") - F.col("_rank")).drop("_rank")
 
 
 def connection_saturation(backends_pct: DataFrame, snapshots: DataFrame, threshold: int = SATURATION_PCT) -> DataFrame:
@@ -73,13 +73,15 @@ def snapshot_gaps(snapshots: DataFrame, factor: float = 1.5) -> DataFrame:
     """Intervals between consecutive snapshots longer than ``factor`` times the server's median.
 
     The median is the lower median of the server's intervals (element
-    floor((n - 1) / 2) of the sorted list).
+    floor((n - 1) / 2) of the sorted list).  Consecutive pairs come from the
+    day-bucketed previous-point lookup; the exact median needs one ordered
+    pass over a server's intervals (one row per poll).
     """
     s = snapshots.select(*K).distinct()
-    w = Window.partitionBy("instance_id").orderBy("snapshot_ts")
-    iv = s.select(
-        "instance_id", F.col("snapshot_ts").alias("gap_start"), F.lead("snapshot_ts").over(w).alias("gap_end")
-    ).filter(F.col("gap_end").isNotNull())
+    pairs = previous_points(s, ["instance_id"], "snapshot_ts", {"start": F.col("snapshot_ts")})
+    iv = pairs.select("instance_id", F.col("start__prev").alias("gap_start"), F.col("snapshot_ts").alias("gap_end")).filter(
+        F.col("gap_start").isNotNull()
+    )
     iv = iv.withColumn("gap_s", seconds_between("gap_start", "gap_end"))
     by_len = Window.partitionBy("instance_id").orderBy("gap_s", "gap_start")
     ranked = iv.withColumn("_rn", F.row_number().over(by_len)).withColumn(

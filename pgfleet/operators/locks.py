@@ -9,10 +9,11 @@ the join and query text is attached only after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import age_us, ms_truncated
+from pgfleet.operators.series import number_in_order
 from pgfleet.schemas import K
 from pgfleet.sources.storage import cut_lineage
 
@@ -138,14 +139,13 @@ def blocked_episodes(blocked: DataFrame, sessions: DataFrame) -> DataFrame:
     pair occurs (gaps and islands: number minus the pair's own row number is
     constant within a run).
     """
-    snaps = sessions.select(*K).distinct()
-    seq = snaps.withColumn("_seq", F.row_number().over(Window.partitionBy("instance_id").orderBy("snapshot_ts")))
+    seq = number_in_order(sessions.select(*K).distinct(), ["instance_id"], "snapshot_ts")
     occ = blocked.withColumn("_lock_us", age_us(F.col("snapshot_ts") - F.col("locked_time"))).groupBy(
         *K, "blocked_pid", "blocking_pid"
     ).agg(F.max("_lock_us").alias("_lock_us"), F.min("blocked_statement").alias("_stmt"))
     occ = occ.join(seq, K)
     pair = ["instance_id", "blocked_pid", "blocking_pid"]
-    occ = occ.withColumn("_grp", F.col("_seq") - F.row_number().over(Window.partitionBy(*pair).orderBy("_seq")))
+    occ = number_in_order(occ, pair, "snapshot_ts", "_rank").withColumn("_grp", F.col("_seq") - F.col("_rank"))
     return occ.groupBy(*pair, "_grp").agg(
         F.min("snapshot_ts").alias("start_ts"),
         F.max("snapshot_ts").alias("end_ts"),
