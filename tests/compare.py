@@ -48,10 +48,10 @@ def _norm(v):
         if v.is_integer() and abs(v) < 2**53:
             return int(v)
         return float(f"{v:.9g}")
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) >= 1:
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in list(v))
     return v
 
 
