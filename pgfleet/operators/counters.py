@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import seconds_between, utc_day, utc_hour, utc_hour_of_day
 from pgfleet.operators.series import previous_points
-from pgfleet.operators.feed import COUNTER_METRICS, FAMILY_METRICS, WAL_METRIC, column_name, feed_wide
-from pgfleet.schemas import K
+from pgfleet.operators.feed import COUNTER_METRICS, FAMILY_METRICS, WAL_METRIC, column_name, feed_wide, replica_lag
 from pgfleet.sources.tables import FleetTables
 
 
@@ -181,3 +180,52 @@ def _utc_micros(ts_text: str) -> Column:
     """Microseconds since the epoch of a UTC wall-clock text 'YYYY-MM-DD HH:MM:SS'."""
     t = dt.datetime.fromisoformat(ts_text).replace(tzinfo=dt.timezone.utc)
     return F.lit(int(t.timestamp()) * 1_000_000)
+
+
+def daily_health(tables: FleetTables) -> DataFrame:
+    """One row per server and UTC day rolling the feed up into a health summary.
+
+    Peaks come from the per-snapshot feed (connection usage, sessions, lock
+    waits, replay lag) and from the replica lag rows; volumes are sums of
+    non-NULL counter deltas (transactions, WAL bytes, deadlocks, temporary
+    bytes) of the day.  Each part is reduced to one row per (server, day)
+    before the parts are joined.
+    """
+    wide = feed_wide(tables, ["session", "database", "recovery"]).withColumn("day", utc_day("snapshot_ts"))
+    peaks = wide.groupBy("instance_id", "day").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max(column_name("pg_stat_database.backends_pct")).alias("max_backends_pct"),
+        F.max(column_name("pg_stat_activity.total")).alias("max_sessions"),
+        F.max(column_name("pg_stat_activity.active")).alias("max_active"),
+        F.max(column_name("pg_stat_activity.wait_lock")).alias("max_lock_waits"),
+        F.max(column_name("replication.ms_lag")).alias("max_replay_lag_ms"),
+    )
+    lag = replica_lag(tables).groupBy("instance_id", utc_day("snapshot_ts").alias("day")).agg(
+        F.max("stat_value").alias("max_replica_lag_b")
+    )
+    names = {
+        "transactions": "pg_stat_database.xact_total",
+        "wal_bytes": WAL_METRIC,
+        "deadlocks": "pg_stat_database.deadlocks",
+        "temp_bytes": "pg_stat_database.temp_bytes",
+    }
+    d = counter_deltas_detail(tables, list(names.values())).filter(F.col("delta").isNotNull())
+    volumes = d.groupBy("instance_id", utc_day("snapshot_ts").alias("day")).agg(
+        *[F.sum(F.when(F.col("stat_name") == F.lit(m), F.col("delta"))).cast("bigint").alias(out) for out, m in names.items()]
+    )
+    return (
+        peaks.join(lag, ["instance_id", "day"], "left")
+        .join(volumes, ["instance_id", "day"], "left")
+        .select(
+            "instance_id",
+            "day",
+            "snapshots",
+            "max_backends_pct",
+            "max_sessions",
+            "max_active",
+            "max_lock_waits",
+            "max_replay_lag_ms",
+            "max_replica_lag_b",
+            *names.keys(),
+        )
+    )

@@ -110,3 +110,8 @@ def instance_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Current inventory of the fleet."""
     t = FleetTables(spark, base)
     return fleet.instance_inventory(t.snapshots(), t.raw("server_catalog"), t.clean("replica_status"))
+
+
+def daily_health(spark: SparkSession, base: str) -> DataFrame:
+    """Daily health roll-up per server: peaks of the feed and volumes of the counters."""
+    return counters.daily_health(FleetTables(spark, base))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import utc_day
 from pgfleet.operators import feed
-from pgfleet.schemas import K
 from pgfleet.sources import history as H
 from pgfleet.sources import ingest as I
 from pgfleet.sources import registry as R

@@ -162,15 +162,6 @@ def start_session_metrics(
 
 # ----------------------------------------------------------- counter deltas
 
-POINT_SCHEMA = T.StructType(
-    [
-        T.StructField("instance_id", T.StringType()),
-        T.StructField("stat_name", T.StringType()),
-        T.StructField("snapshot_ts", T.TimestampType()),
-        T.StructField("ingest_ts", T.TimestampType()),
-        T.StructField("value", T.LongType()),
-    ]
-)
 DELTA_SCHEMA = T.StructType(
     [
         T.StructField("instance_id", T.StringType()),

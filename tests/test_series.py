@@ -57,3 +57,21 @@ def test_counter_deltas_match_feed_brute_force(spark, sf0001):
             prev_v, prev_t = v, r.snapshot_ts
     got = {(r["instance_id"], r["snapshot_ts"], r["stat_name"]): (r["delta"], r["is_reset"]) for r in counter_deltas(t).collect()}
     assert got == expected
+
+
+def test_daily_health_matches_feed_rows(spark, sf0001):
+    from pgfleet.operators.counters import counter_deltas, daily_health
+
+    t = FleetTables(spark, sf0001)
+    out = {(r["instance_id"], r["day"]): r for r in daily_health(t).collect()}
+    rows = activity_feed(t).withColumn("day", F.to_date("snapshot_ts")).toPandas()
+    for (inst, day), g in rows.groupby(["instance_id", "day"]):
+        r = out[(inst, day)]
+        assert r["snapshots"] == g["snapshot_ts"].nunique()
+        total = g[g.stat_name == "pg_stat_activity.total"]["stat_value"]
+        assert r["max_sessions"] == total.max()
+        lags = g[g.stat_name.str.startswith("replication.streaming_")]["stat_value"].dropna()
+        assert (r["max_replica_lag_b"] is None and lags.empty) or r["max_replica_lag_b"] == lags.max()
+    d = counter_deltas(t, ["pg_stat_database.deadlocks"]).withColumn("day", F.to_date("snapshot_ts")).groupBy("instance_id", "day").agg(F.sum("delta").alias("s"))
+    for inst, day, s in d.collect():
+        assert out[(inst, day)]["deadlocks"] == s
