@@ -64,8 +64,8 @@ RELKIND_NAMES = {
     "c": "composite",
 }
 
-# Upper-case kind names of the older object listing, spelled as the original
-# listing printed them ('FOREING TABLE' included).
+# Upper-case kind names of the user-object listing, spelled exactly as its
+# consumers expect them ('FOREING TABLE' included).
 RELKIND_UPPER_NAMES = {
     "r": "TABLE",
     "v": "VIEW",
