@@ -95,3 +95,54 @@ def test_statement_current_keeps_newest(spark, sf001):
     expected = stmts.join(latest.select(*key, "snapshot_ts"), key + ["snapshot_ts"]).join(latest.select(*key, "first_seen"), key)
     cols = merged.columns
     assert sorted(map(tuple, expected.select(*cols).collect())) == sorted(map(tuple, merged.select(*cols).collect()))
+
+
+def test_catalog_history_semantics_brute_force(spark, sf0001):
+    dumps = FleetTables(spark, sf0001).raw("db_catalog")
+    got = {
+        (r["instance_id"], r["dbname"], r["oid"], r["valid_from"]): (r["valid_to"], r["relname"], r["relkind"], r["relnamespace"], r["relowner"], r["is_current"])
+        for r in storage.catalog_history(spark, sf0001).collect()
+    }
+    rows = C.flat(dumps, "classes").select("instance_id", "dbname", "snapshot_ts", "oid", "relname", "relkind", "relnamespace", "relowner").collect()
+    seqs: dict = {}
+    for r in dumps.select("instance_id", "dbname", "snapshot_ts").distinct().collect():
+        seqs.setdefault((r[0], r[1]), []).append(r[2])
+    by_key: dict = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[1], r[3]), {})[r[2]] = (r[4], r[5], r[6], r[7])
+    expected = {}
+    for (inst, db, oid), present in by_key.items():
+        seq = sorted(seqs[(inst, db)])
+        run_start, run_attrs = None, None
+        for i, ts in enumerate(seq + [None]):
+            attrs = present.get(ts) if ts is not None else None
+            if run_start is not None and attrs != run_attrs:
+                expected[(inst, db, oid, run_start)] = (ts, *run_attrs, ts is None)
+                run_start = None
+            if attrs is not None and run_start is None:
+                run_start, run_attrs = ts, attrs
+    assert got == expected
+
+
+def test_settings_history_semantics_brute_force(spark, sf0001):
+    rows = FleetTables(spark, sf0001).raw("settings").select("instance_id", "name", "snapshot_ts", "setting", "reset_val", "source").collect()
+    by_key: dict = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[1]), []).append((r[2], (r[3], r[4], r[5])))
+    expected = {}
+    for (inst, name), pts in by_key.items():
+        pts.sort()
+        runs = []
+        for ts, attrs in pts:
+            if runs and runs[-1][2] == attrs:
+                runs[-1][1] = ts
+            else:
+                runs.append([ts, ts, attrs])
+        for i, (start, last, attrs) in enumerate(runs):
+            nxt = runs[i + 1][0] if i + 1 < len(runs) else None
+            expected[(inst, name, start)] = (nxt, last, *attrs, nxt is None)
+    got = {
+        (r["instance_id"], r["name"], r["valid_from"]): (r["valid_to"], r["last_seen"], r["setting"], r["reset_val"], r["source"], r["is_current"])
+        for r in storage.settings_history(spark, sf0001).collect()
+    }
+    assert got == expected
