@@ -214,14 +214,22 @@ def session_age_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFra
 def frequent_active_queries(sessions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Query texts making up at least ``min_share`` of a day's active samples.
 
-    Counts per (day, text) are combined map-side and compared with the day's
-    total, so every text above the threshold is found with its exact count.
+    Raw texts (with literals) are close to unique, so they are not shuffled
+    whole.  A first pass counts samples per (day, 64-bit hash of the text),
+    combined map-side.  Only hashes at or above the threshold can hold a
+    frequent text, and a day has at most ``1 / min_share`` of them; that
+    small, bounded set is broadcast to pick the candidate rows, whose texts
+    are then counted exactly.  A hash collision can only add a candidate,
+    never hide a frequent text, and the second pass is exact.
     """
-    act = sessions.filter((F.col("state") == F.lit("active")) & F.col("query").isNotNull()).withColumn(
-        "day", utc_day("snapshot_ts")
+    act = sessions.filter((F.col("state") == F.lit("active")) & F.col("query").isNotNull()).select(
+        utc_day("snapshot_ts").alias("day"), "query", F.xxhash64("query").alias("_h")
     )
-    per_text = act.groupBy("day", "query").agg(F.count(F.lit(1)).alias("samples"))
-    totals = act.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
+    per_hash = act.groupBy("day", "_h").agg(F.count(F.lit(1)).alias("_c"))
+    totals = per_hash.groupBy("day").agg(F.sum("_c").alias("_n"))
+    heavy = per_hash.join(totals, "day").filter(F.col("_c") >= F.col("_n") * F.lit(min_share)).select("day", "_h")
+    candidates = act.join(F.broadcast(heavy), ["day", "_h"], "left_semi")
+    per_text = candidates.groupBy("day", "query").agg(F.count(F.lit(1)).alias("samples"))
     return (
         per_text.join(totals, "day")
         .filter(F.col("samples") >= F.col("_n") * F.lit(min_share))
