@@ -43,11 +43,11 @@ def _norm(v):
     if isinstance(v, (pd.Timedelta, dt.timedelta)):
         return ("us", int(pd.Timedelta(v).value // 1000))
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return _norm(float(v))
     if isinstance(v, float):
         if v.is_integer() and abs(v) < 2**53:
             return int(v)
-        return float(f"{v:.9g}")
+        return ("~", v)
     if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) >= 1:
         return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
@@ -55,19 +55,52 @@ def _norm(v):
     return v
 
 
+def _exact_part(row: tuple) -> tuple:
+    return tuple(None if isinstance(x, tuple) and x[:1] == ("~",) else x for x in row)
+
+
+def _close(a, b) -> bool:
+    fa = [x for x in a if isinstance(x, tuple) and x[:1] == ("~",)]
+    fb = [x for x in b if isinstance(x, tuple) and x[:1] == ("~",)]
+    if len(fa) != len(fb):
+        return False
+    return all(math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(fa, fb))
+
+
 def rows(df: pd.DataFrame, columns: list[str]) -> Counter:
+    """Rows as normalized tuples; floats that are not whole become ('~', value)."""
     out = Counter()
     for rec in df[columns].itertuples(index=False, name=None):
         out[tuple(_norm(x) for x in rec)] += 1
     return out
 
 
+def _match_floats(left: Counter, right: Counter) -> tuple[Counter, Counter]:
+    """Pair rows that agree exactly on non-float values and closely on floats."""
+    by_key: dict = {}
+    for r, n in right.items():
+        by_key.setdefault(_exact_part(r), []).extend([r] * n)
+    only_l = Counter()
+    for r, n in left.items():
+        pool = by_key.get(_exact_part(r), [])
+        for _ in range(n):
+            hit = next((i for i, cand in enumerate(pool) if _close(r, cand)), None)
+            if hit is None:
+                only_l[r] += 1
+            else:
+                pool.pop(hit)
+    only_r = Counter()
+    for pool in by_key.values():
+        for r in pool:
+            only_r[r] += 1
+    return only_l, only_r
+
+
 def assert_same_rows(spark_df, duck_df: pd.DataFrame) -> None:
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in duck_df.columns]
     assert not missing, f"reference lacks columns {missing}"
     left = rows(spark_df.toPandas(), cols)
     right = rows(duck_df, cols)
-    only_l = left - right
-    only_r = right - left
+    only_l, only_r = _match_floats(left - right, right - left)
     assert not only_l and not only_r, f"{sum(only_l.values())} rows only in Spark, e.g. {list(only_l)[:3]}; {sum(only_r.values())} only in reference, e.g. {list(only_r)[:3]}"
