@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import display_setting
+from pgfleet.operators.series import previous_points
 from pgfleet.schemas import K
 
 
@@ -43,18 +44,23 @@ def _differs(a: str, b: str) -> Column:
 
 
 def settings_changes(settings: DataFrame) -> DataFrame:
-    """Every change of a parameter between successive settings snapshots of a server."""
-    w = Window.partitionBy("instance_id", "name").orderBy("snapshot_ts")
-    s = settings.select(
-        "instance_id",
-        "name",
+    """Every change of a parameter between successive settings snapshots of a server.
+
+    The preceding row of each (server, parameter) is found per UTC day with
+    a carry across days, so no task holds a parameter's whole history.
+    """
+    point = F.struct(F.col("snapshot_ts").alias("t"), F.col("setting").alias("s"), F.col("reset_val").alias("r"))
+    s = previous_points(
+        settings.select("instance_id", "name", "snapshot_ts", "setting", "reset_val", "source"),
+        ["instance_id", "name"],
         "snapshot_ts",
-        "setting",
-        "reset_val",
-        "source",
-        F.lag("snapshot_ts").over(w).alias("previous_ts"),
-        F.lag("setting").over(w).alias("old_setting"),
-        F.lag("reset_val").over(w).alias("old_reset_val"),
+        {"p": point},
+    )
+    s = s.select(
+        "*",
+        F.col("p__prev.t").alias("previous_ts"),
+        F.col("p__prev.s").alias("old_setting"),
+        F.col("p__prev.r").alias("old_reset_val"),
     )
     s = s.filter(F.col("previous_ts").isNotNull() & (_differs("setting", "old_setting") | _differs("reset_val", "old_reset_val")))
     return s.select(
