@@ -5,9 +5,9 @@ The feed is computed in two steps.
 1. ``feed_wide`` builds one row per complete snapshot (one ``instance_state``
    row) with one column per fixed metric.  Each input is aggregated by the
    snapshot key K in a single pass (seventeen conditional aggregates over the
-   sessions, fourteen sums over the databases) and left-joined to the
-   snapshot list.  All inputs are hash-partitioned on K, so the joins need no
-   further exchange.
+   sessions, fourteen sums over the databases), pre-aggregated map-side, and
+   left-joined to the snapshot list.  All aggregates come out hash-partitioned
+   on K, so the joins need no further exchange.
 2. ``activity_feed`` turns the wide row into ``(K, stat_name, stat_value)``
    rows with one ``stack`` and appends the per-replica lag rows.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import age_us, ms_half_even, ms_truncated, wal_bytes
 from pgfleet.schemas import BGWRITER_COUNTERS, DATABASE_COUNTERS, K
-from pgfleet.sources.tables import FleetTables
+from pgfleet.sources.tables import FleetTables, unify_session_layout
 
 DBA_MARKER = "DBATask"
 
@@ -88,23 +88,50 @@ def stack_columns(df: DataFrame, keys: list[str], metrics: list[str], name_col:
     return df.select(*keys, F.expr(f"stack({len(metrics)}, {pairs}) AS ({name_col}, {value_col})"))
 
 
-def session_aggregates(sessions: DataFrame, dba_marker: str = DBA_MARKER) -> DataFrame:
-    """The seventeen session metrics per snapshot, in one aggregation.
+def session_flags(sessions: DataFrame, dba_marker: str = DBA_MARKER) -> DataFrame:
+    """Per session row: the snapshot key, pid and the small values the metrics need.
 
-    ``sessions`` must be deduplicated and in the unified layout.  Counts use
-    ``count_if`` and maxima ``max(CASE ...)`` so that the table is scanned
-    once; ages are milliseconds rounded half to even while the one-second
-    thresholds compare the unrounded microseconds.
+    Flags and ages are computed before any exchange, so query texts and
+    names are never shuffled; copies of a row give equal flags, so copies
+    can be dropped on this narrow form.
     """
     state, query, app = F.col("state"), F.col("query"), F.col("application_name")
-    active = state == F.lit("active")
-    idle_in = state.startswith("idle in")
-    lock = F.col("wait_event_type") == F.lit("Lock")
     vacuum = query.startswith("autovacuum:")
     dba = app == F.lit(dba_marker)
-    plain = query.isNotNull() & app.isNotNull() & ~vacuum & ~dba
-    not_idle = state.isNotNull() & (state != F.lit("idle"))
-    q_us, s_us, x_us = age_us("query_start"), age_us("state_change"), age_us("xact_start")
+    return sessions.select(
+        *K,
+        "pid",
+        (state == F.lit("active")).alias("is_active"),
+        (state == F.lit("idle")).alias("is_idle"),
+        state.startswith("idle in").alias("is_idle_in"),
+        (state.isNotNull() & (state != F.lit("idle"))).alias("is_not_idle"),
+        (F.col("wait_event_type") == F.lit("Lock")).alias("is_lock"),
+        vacuum.alias("is_vacuum"),
+        dba.alias("is_dba"),
+        (query.isNotNull() & app.isNotNull() & ~vacuum & ~dba).alias("is_plain"),
+        age_us("query_start").alias("q_us"),
+        age_us("state_change").alias("s_us"),
+        age_us("xact_start").alias("x_us"),
+    )
+
+
+def session_aggregates(sessions: DataFrame, dba_marker: str = DBA_MARKER, deduplicate: bool = True) -> DataFrame:
+    """The seventeen session metrics per snapshot, in one aggregation.
+
+    ``sessions`` are session rows in the unified layout.  They are reduced to
+    ``session_flags`` first; with ``deduplicate`` the copies are dropped on
+    that narrow form (map-side first, then by (K, pid)), and the metrics are
+    pre-aggregated per K before the final exchange.  Counts use ``count_if``
+    and maxima ``max(CASE ...)`` so the table is scanned once; ages are
+    milliseconds rounded half to even while the one-second thresholds
+    compare the unrounded microseconds.
+    """
+    flags = session_flags(sessions, dba_marker)
+    if deduplicate:
+        flags = flags.dropDuplicates(K + ["pid"])
+    active, idle_in, lock = F.col("is_active"), F.col("is_idle_in"), F.col("is_lock")
+    vacuum, dba, plain, not_idle = F.col("is_vacuum"), F.col("is_dba"), F.col("is_plain"), F.col("is_not_idle")
+    q_us, s_us, x_us = F.col("q_us"), F.col("s_us"), F.col("x_us")
     over_1s = F.lit(1_000_000)
 
     def longest(cond: Column, us: Column) -> Column:
@@ -115,7 +142,7 @@ def session_aggregates(sessions: DataFrame, dba_marker: str = DBA_MARKER) -> Dat
         "active": F.count_if(active),
         "active_1s": F.count_if(active & (q_us > over_1s)),
         "active_time": longest(active & plain, q_us),
-        "idle": F.count_if(state == F.lit("idle")),
+        "idle": F.count_if(F.col("is_idle")),
         "idle_in_tr": F.count_if(idle_in),
         "idle_in_tr_1s": F.count_if(idle_in & (s_us > over_1s)),
         "idle_in_tr_time": longest(idle_in, s_us),
@@ -129,7 +156,7 @@ def session_aggregates(sessions: DataFrame, dba_marker: str = DBA_MARKER) -> Dat
         "dba_task_active_time": longest(active & dba, q_us),
         "dba_task_xact_time": longest(not_idle & dba, x_us),
     }
-    return sessions.groupBy(*K).agg(
+    return flags.groupBy(*K).agg(
         *[expr.cast("bigint").alias(column_name(f"pg_stat_activity.{m}")) for m, expr in aggs.items()]
     )
 
@@ -175,7 +202,7 @@ def feed_wide(tables: FleetTables, families: Iterable[str] = FAMILIES, dba_marke
     wide = state
     out: list[Column] = [F.col(k) for k in K] + [F.col("is_in_recovery")]
     if "session" in families:
-        wide = wide.join(session_aggregates(tables.clean("sessions"), dba_marker), K, "left")
+        wide = wide.join(session_aggregates(unify_session_layout(tables.raw("sessions")), dba_marker), K, "left")
         out += [F.coalesce(F.col(column_name(m)), F.lit(0).cast("bigint")).alias(column_name(m)) for m in FAMILY_METRICS["session"]]
     if "database" in families:
         wide = wide.join(database_aggregates(tables.clean("database_stats")), K, "left")

@@ -7,12 +7,12 @@ schema and hands out two forms of it:
 * ``clean(name)``: repeated deliveries removed and the two session layouts
   unified.
 
-Deduplication hash-partitions on the snapshot key K before dropping copies.
-Every report downstream groups, joins or windows on K (or on K plus more
-columns), so that one exchange serves both the deduplication and the next
-operator: the plan has a single shuffle of the big table instead of two.  A
-snapshot holds at most ``max_connections`` sessions, so one K never grows
-with the fleet.
+Copies are dropped with Spark's deduplication, which first removes copies
+inside each input partition (map-side) and then shuffles on the row
+identity.  A snapshot delivered many times is therefore collapsed before
+the exchange and its rows are spread by their identity (for sessions, by
+pid), so even a group of copies holding a large share of all rows never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -51,13 +51,14 @@ def unify_session_layout(sessions: DataFrame) -> DataFrame:
     return sessions.select(*cols)
 
 
-def drop_copies(df: DataFrame, identity: list[str] | None, cluster_by: list[str] | None = K) -> DataFrame:
+def drop_copies(df: DataFrame, identity: list[str] | None, cluster_by: list[str] | None = None) -> DataFrame:
     """Keep one row of each group of copies.
 
     ``identity`` names the columns that identify a row (rows equal on them are
-    copies); ``None`` compares every column.  With ``cluster_by`` the rows are
-    first hash-partitioned on those columns so that later operators keyed by
-    them need no further exchange.
+    copies); ``None`` compares every column.  ``cluster_by`` hash-partitions
+    the rows on those columns first, which saves an exchange when the next
+    operator is keyed by them but sends every copy of a key to one task; use
+    it only for keys with a proven bound.
     """
     if cluster_by:
         df = df.repartition(*cluster_by)

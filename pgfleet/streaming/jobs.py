@@ -135,7 +135,7 @@ def session_metric_stream(sessions: DataFrame, lateness: str = "10 minutes") ->
     on_time = (F.col("ingest_ts") - F.col("snapshot_ts")) <= F.expr(f"INTERVAL {lateness}")
     s = unify_session_layout(sessions).filter(on_time)
     s = s.withWatermark("snapshot_ts", lateness).dropDuplicates(IDENTITY["sessions"])
-    agg = feed.session_aggregates(s)
+    agg = feed.session_aggregates(s, deduplicate=False)
     return feed.stack_columns(agg, K, feed.FAMILY_METRICS["session"])
 
 

@@ -126,11 +126,18 @@ def test_plans_have_no_python_or_cartesian_steps(spark, sf0001, module, name):
         assert bad not in plan, f"{name} plan contains {bad}"
 
 
-def test_session_dedup_and_aggregation_share_one_exchange(spark, sf0001):
+def test_session_metrics_pre_aggregate_before_each_exchange(spark, sf0001):
+    """Copies are dropped map-side on narrow rows and metrics are pre-aggregated per K."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = feed.session_metrics(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    session_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(session_exchanges) == 2  # one for the sessions, one for the snapshot list
+    lines = plan.splitlines()
+    assert "SortAggregate" not in plan
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and "sessions" not in line:
+            below = next(x for x in lines[i + 1 :] if x.strip())
+            assert "HashAggregate" in below, f"no map-side aggregate below: {line.strip()}"
+    by_pid = [x for x in lines if "Exchange hashpartitioning" in x and "pid#" in x]
+    assert len(by_pid) == 1 and "query#" not in by_pid[0]
