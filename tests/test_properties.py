@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pgfleet.operators import feed
-from pgfleet.plans import activity
+from pgfleet.plans import activity, storage
 from pgfleet.schemas import K
 from pgfleet.sources.tables import FleetTables
 
@@ -50,3 +50,11 @@ def test_partitioning_does_not_change_results(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+
+
+def test_feed_history_rewrite_keeps_every_row_once(spark, sf0001):
+    hist = storage.write_metric_history(spark, sf0001)
+    direct = feed.activity_feed(FleetTables(spark, sf0001))
+    stored = hist.drop("snapshot_date")
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+    assert hist.filter(F.col("snapshot_date") != F.to_date(F.col("snapshot_ts"))).count() == 0
