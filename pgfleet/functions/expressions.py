@@ -173,3 +173,22 @@ def utc_hour(ts: str | Column) -> Column:
 def utc_hour_of_day(ts: str | Column) -> Column:
     """Hour of the UTC day, 0 to 23."""
     return F.call_function("div", F.pmod(F.unix_micros(col(ts)), F.lit(US_PER_DAY)), F.lit(US_PER_HOUR)).cast("int")
+
+
+def inet_sort_key(addr: str | Column) -> Column:
+    """Sort key ordering client addresses as network addresses.
+
+    IPv4 before IPv6; IPv4 numerically by octet ('10.0.0.9' before
+    '10.0.0.10'); IPv6 by text.  NULL stays NULL (callers put it last).
+    """
+    a = col(addr)
+    v6 = a.contains(":")
+    octets = F.transform(F.split(a, r"\."), lambda o: o.try_cast("int"))
+    return F.when(
+        a.isNotNull(),
+        F.struct(
+            F.when(v6, F.lit(6)).otherwise(F.lit(4)).alias("family"),
+            F.when(~v6, octets).alias("octets"),
+            a.alias("text"),
+        ),
+    )

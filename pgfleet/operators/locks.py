@@ -37,18 +37,19 @@ def blocking_pairs(locks: DataFrame) -> DataFrame:
     return w.join(o, cond, "inner").select(*K, "blocked_pid", "blocking_pid")
 
 
-def blocked_queries(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+def blocked_queries(locks: DataFrame, sessions: DataFrame, ordered: bool = False) -> DataFrame:
     """Waiting sessions paired with each other session locking the same object.
 
     Both pids need a session row in the snapshot, otherwise the pair is
     dropped.  ``locked_time`` runs from the start of the waiting session's
-    query.
+    query.  With ``ordered`` the longest waits come first (a global sort,
+    off by default).
     """
     pairs = blocking_pairs(locks)
     s = sessions.select(*K, "pid", "usename", "query", "query_start")
     blocked = s.select(*K, F.col("pid").alias("blocked_pid"), F.col("usename").alias("blocked_user"), F.col("query").alias("blocked_statement"), "query_start")
     blocking = s.select(*K, F.col("pid").alias("blocking_pid"), F.col("usename").alias("blocking_user"), F.col("query").alias("current_statement_in_blocking_process"))
-    return (
+    out = (
         pairs.join(blocked, K + ["blocked_pid"], "inner")
         .join(blocking, K + ["blocking_pid"], "inner")
         .select(
@@ -62,6 +63,9 @@ def blocked_queries(locks: DataFrame, sessions: DataFrame) -> DataFrame:
             "current_statement_in_blocking_process",
         )
     )
+    if ordered:
+        out = out.orderBy(*K, F.col("locked_time").desc_nulls_last())
+    return out
 
 
 def transitive_reach(spark: SparkSession, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

@@ -12,18 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pgfleet.functions.expressions import age_us, ms_truncated, utc_day, utc_hour
+from pgfleet.functions.expressions import age_us, inet_sort_key, ms_truncated, utc_day, utc_hour
 from pgfleet.schemas import K
 
 
-def connection_summary(sessions: DataFrame) -> DataFrame:
+def connection_summary(sessions: DataFrame, ordered: bool = False) -> DataFrame:
     """Session counts per snapshot by user, database, client and application.
 
     NULL is its own group value.  ``idle_in_tr`` counts the state
-    'idle in transaction' exactly (the aborted form is not included).
+    'idle in transaction' exactly (the aborted form is not included).  With
+    ``ordered`` the rows are sorted by snapshot, user, database, client
+    address (as a network address) and application, NULLs last; the global
+    sort costs an exchange, so it is off by default.
     """
     state = F.col("state")
-    return sessions.groupBy(*K, "usename", "datname", "client_addr", "application_name").agg(
+    out = sessions.groupBy(*K, "usename", "datname", "client_addr", "application_name").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(state == F.lit("active")).alias("active"),
         F.count_if(state == F.lit("idle in transaction")).alias("idle_in_tr"),
@@ -39,18 +42,29 @@ def connection_summary(sessions: DataFrame) -> DataFrame:
         "idle_in_tr",
         "idle",
     )
-
-
-def active_queries(sessions: DataFrame) -> DataFrame:
+    if ordered:
+        out = out.orderBy(
+            *K,
+            F.col("username").asc_nulls_last(),
+            F.col("dbname").asc_nulls_last(),
+            inet_sort_key("client_addr").asc_nulls_last(),
+            F.col("application_name").asc_nulls_last(),
+        )
+    return out
+
+
+def active_queries(sessions: DataFrame, ordered: bool = False) -> DataFrame:
     """Every non-idle session with the ages of its transaction, query and state.
 
     Ages are exact day-to-second intervals and may be negative (clock skew).
-    ``query_time`` is a zero interval unless the session is active.
+    ``query_time`` is a zero interval unless the session is active.  With
+    ``ordered`` the oldest transaction comes first (sessions without one
+    last); the global sort is off by default.
     """
     state = F.col("state")
     ts = F.col("snapshot_ts")
     zero = F.make_dt_interval()
-    return sessions.filter(state.isNotNull() & (state != F.lit("idle"))).select(
+    out = sessions.filter(state.isNotNull() & (state != F.lit("idle"))).select(
         *K,
         "pid",
         "usename",
@@ -65,6 +79,9 @@ def active_queries(sessions: DataFrame) -> DataFrame:
         "state",
         "query",
     )
+    if ordered:
+        out = out.orderBy(*K, F.col("xact_time").desc_nulls_last())
+    return out
 
 
 def wait_event_profile(sessions: DataFrame) -> DataFrame:

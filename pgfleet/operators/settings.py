@@ -10,11 +10,12 @@ from pgfleet.operators.series import previous_points
 from pgfleet.schemas import K
 
 
-def db_settings(settings: DataFrame) -> DataFrame:
-    """Parameters with values in human display units."""
-    return settings.select(
+def db_settings(settings: DataFrame, ordered: bool = False) -> DataFrame:
+    """Parameters with values in human display units (sorted by name with ``ordered``)."""
+    out = settings.select(
         *K, "name", display_setting("setting", "unit").alias("setting"), "context", "source", "sourcefile", "sourceline"
     )
+    return out.orderBy(*K, "name") if ordered else out
 
 
 def raw_settings(settings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from pgfleet.operators import locks as L
+from pgfleet.operators import sessions as S
 from pgfleet.operators import statements as Q
 from pgfleet.schemas import LOCK_ENTRIES, SERVER_CATALOG, SESSIONS, STATEMENTS
 
@@ -129,3 +130,11 @@ def test_lock_hotspots_count_distinct_waiters(spark):
     out = L.lock_contention_hotspots(spark.createDataFrame(rows, LOCK_ENTRIES)).first()
     assert (out["waiting_rows"], out["snapshots"], out["waiting_pids"], out["max_waiters"]) == (4, 1, 2, 2)
     assert spark.createDataFrame(rows, LOCK_ENTRIES).filter(F.col("pid").isNull()).count() == 1
+
+
+def test_ordered_connection_summary_sorts_addresses_numerically(spark):
+    rows = [sess(p) for p in (1, 2, 3, 4)]
+    addrs = {1: "10.0.0.10", 2: "10.0.0.9", 3: None, 4: "::1"}
+    rows = [r[:5] + (addrs[r[2]],) + r[6:] for r in rows]
+    out = S.connection_summary(spark.createDataFrame(rows, SESSIONS).withColumn("usename", F.lit("u")), ordered=True)
+    assert [r["client_addr"] for r in out.collect()] == ["10.0.0.9", "10.0.0.10", "::1", None]
