@@ -176,22 +176,62 @@ KEPT_SCHEMA = T.StructType([T.StructField("ts_us", T.LongType()), T.StructField(
 IDLE_EXPIRY_MS = 24 * 3600 * 1000
 
 
-def counter_point_stream(states: DataFrame, static: FleetTables) -> DataFrame:
-    """The 25 counter points of each arriving snapshot.
+POINT_SCHEMA = T.StructType(
+    [
+        T.StructField("instance_id", T.StringType()),
+        T.StructField("stat_name", T.StringType()),
+        T.StructField("snapshot_ts", T.TimestampType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+        T.StructField("value", T.LongType()),
+    ]
+)
+
 
-    ``states`` is a stream of ``instance_state`` rows; database and bgwriter
-    counters are looked up in the static tables (stream-static left joins).
-    WAL points exist only for primaries.
+def counter_points_for(states: DataFrame, static: FleetTables) -> DataFrame:
+    """The 25 counter points of the snapshots in ``states`` (a batch of state rows).
+
+    The static database and bgwriter tables are cut down to the batch's
+    snapshots with semi-joins before they are aggregated, so the cost is in
+    proportion to the batch.  WAL points exist only for primaries.
     """
-    db = feed.database_aggregates(static.clean("database_stats")).drop("_numbackends")
-    bgw = feed.bgwriter_columns(static.clean("bgwriter"))
-    wide = states.join(db, K, "left").join(bgw, K, "left")
+    keys = states.select(*K).distinct()
+    dbs = drop_copies(static.raw("database_stats").join(keys, K, "left_semi"), IDENTITY["database_stats"])
+    bgw = drop_copies(static.raw("bgwriter").join(keys, K, "left_semi"), IDENTITY["bgwriter"])
+    wide = states.join(feed.database_aggregates(dbs).drop("_numbackends"), K, "left").join(feed.bgwriter_columns(bgw), K, "left")
     wide = wide.withColumn(feed.WAL_METRIC, F.when(~F.col("is_in_recovery"), wal_bytes("current_location")))
     pts = feed.stack_columns(wide, K + ["ingest_ts", "is_in_recovery"], feed.COUNTER_METRICS, "stat_name", "value")
     pts = pts.filter(~((F.col("stat_name") == F.lit(feed.WAL_METRIC)) & F.col("is_in_recovery")))
     return pts.select("instance_id", "stat_name", "snapshot_ts", "ingest_ts", F.col("value").cast("bigint").alias("value"))
 
 
+def start_counter_points(
+    spark: SparkSession,
+    state_source: str,
+    static: FleetTables,
+    points: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """First stage of the counter-delta stream: the counter points of each arriving snapshot.
+
+    Each micro-batch writes its points to ``points/b<batch id>``, replacing
+    that folder when a batch is replayed.  A replayed point is harmless
+    downstream: a point that is not newer than the kept one gives no row.
+    """
+    stream = _file_stream(spark, "instance_state", state_source, files_per_batch)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counter_points_for(batch, static).write.mode("overwrite").parquet(f"{points}/b{batch_id:012d}")
+
+    return (
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 def _deltas_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per (instance_id, stat_name): compare each newer point with the kept one.
 
@@ -249,16 +289,17 @@ def counter_delta_stream(points: DataFrame, idle_expiry: str = "1 day") -> DataF
 
 def start_counter_deltas(
     spark: SparkSession,
-    state_source: str,
-    static: FleetTables,
+    points: str,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Stream counter deltas into a Parquet folder as snapshots complete."""
-    states = _file_stream(spark, "instance_state", state_source, files_per_batch)
-    rows = counter_delta_stream(counter_point_stream(states, static))
+    """Second stage: counter deltas of the point files written by ``start_counter_points``."""
+    reader = spark.readStream.schema(POINT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = counter_delta_stream(reader.parquet(f"{points}/*"))
     return (
         rows.writeStream.format("parquet")
         .outputMode("append")
