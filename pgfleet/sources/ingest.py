@@ -31,18 +31,24 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def batch_dates(rows: DataFrame, column: str = DATE_COL) -> list:
+    """The distinct snapshot dates of a batch: a short list, bounded by the days it spans."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, identity: list[str]) -> None:
     """Append the rows whose identity the table at ``path`` does not hold yet.
 
     The anti-join makes the load idempotent: a rerun, or a retried
-    micro-batch, writes nothing twice.  Only the partitions (dates) present
-    in ``rows`` are read from the target.
+    micro-batch, writes nothing twice.  Only the date partitions present in
+    ``rows`` are read from the target (static partition pruning on the
+    batch's dates).
     """
     rows = rows.withColumn(DATE_COL, utc_day("snapshot_ts"))
     existing = read_if_exists(spark, path)
     if existing is not None:
-        dates = rows.select(DATE_COL).distinct()
-        seen = existing.join(dates, DATE_COL, "left_semi").select(DATE_COL, *identity)
+        dates = batch_dates(rows)
+        seen = existing.filter(F.col(DATE_COL).isin(*dates)).select(DATE_COL, *identity)
         rows = rows.join(seen, [DATE_COL] + identity, "left_anti")
     rows.write.mode("append").partitionBy(DATE_COL).parquet(path)
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pgfleet.functions.expressions import utc_day, wal_bytes
 from pgfleet.operators import feed
 from pgfleet.schemas import IDENTITY, K, TABLES
-from pgfleet.sources.ingest import append_new_rows, clean_sessions, read_if_exists
+from pgfleet.sources.ingest import append_new_rows, batch_dates, clean_sessions, read_if_exists
 from pgfleet.sources.tables import FleetTables, drop_copies, unify_session_layout
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -100,8 +100,10 @@ def start_activity_feed(
         states = drop_copies(batch, K)
         done = read_if_exists(s, history)
         if done is not None:
-            earlier = done.filter(F.col("batch_id") != F.lit(batch_id)).select(*K).distinct()
-            states = states.join(earlier, K, "left_anti")
+            # Only the dates of this batch are read from the history.
+            dates = batch_dates(states.withColumn("snapshot_date", utc_day("snapshot_ts")), "snapshot_date")
+            earlier = done.filter(F.col("snapshot_date").isin(*dates) & (F.col("batch_id") != F.lit(batch_id)))
+            states = states.join(earlier.select(*K).distinct(), K, "left_anti")
         rows = feed_for_snapshots(static, states).withColumn("snapshot_date", utc_day("snapshot_ts"))
         rows.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{history}/batch_id={batch_id}")
 
