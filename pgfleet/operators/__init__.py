@@ -1,0 +1 @@
+"""Reports as functions from DataFrames to DataFrames."""

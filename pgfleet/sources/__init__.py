@@ -1,0 +1 @@
+"""Readers, loaders, the metric registry and stored histories."""
