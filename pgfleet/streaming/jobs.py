@@ -176,8 +176,6 @@ DELTA_SCHEMA = T.StructType(
 )
 KEPT_SCHEMA = T.StructType([T.StructField("ts_us", T.LongType()), T.StructField("value", T.LongType())])
 IDLE_EXPIRY_MS = 24 * 3600 * 1000
-
-
 POINT_SCHEMA = T.StructType(
     [
         T.StructField("instance_id", T.StringType()),
