@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from functools import cache
 from typing import Any
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: White space as Unicode defines it; Python's own class has four more controls.
@@ -18,7 +20,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Pieces remembered per worker before it starts afresh; bounds its memory.
-MEMORY = 500_000
+MEMORY = 1_000_000
 
 
 class SpaceRun(Exception):
@@ -95,3 +97,15 @@ class PieceTokenizer:
             return [self.exact[first], *map(self.spaced.__getitem__, rest)]
         except SpaceRun:
             return map(self.exact.__getitem__, PIECES.findall(text))
+
+
+@cache
+def token_counter(path: str, single: tuple[str, ...]) -> PieceTokenizer:
+    """Counts tokens; shared by all tasks of a worker.  ``single`` words are known to be one token."""
+    return PieceTokenizer(path, len, dict.fromkeys(single, 1))
+
+
+@cache
+def id_packer(path: str, packed: str) -> PieceTokenizer:
+    """Gives token ids as bytes of the packed type; shared by all tasks of a worker."""
+    return PieceTokenizer(path, lambda ids: np.array(ids, packed).tobytes())

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pgfleet.llm import languages, licenses, mixing, sharding, token_counts, token_file
+from pgfleet.llm import languages, licenses, mixing, near_duplicates, sharding, token_counts, token_file
 from pgfleet.sources.storage import run_folder
 
 
@@ -62,3 +62,8 @@ def byte_balanced_shards(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document a mix of its sources at 5 : 2 : 1 takes."""
     return mixing.mix(table(spark, base, "documents")).drop("source")
+
+
+def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one kept of each."""
+    return near_duplicates.link_near_duplicates(table(spark, base, "documents"))

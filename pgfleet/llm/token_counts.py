@@ -14,15 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from pgfleet.llm.pieces import PieceTokenizer
+from pgfleet.llm.pieces import token_counter
 
 
-def whole_tokens(path: str) -> list[str]:
+def whole_tokens(path: str) -> tuple[str, ...]:
     """The vocabulary words that, after a space, encode as one token."""
     tokenizer = Tokenizer.from_file(path)
     words = {tokenizer.decode([i]) for i in tokenizer.get_vocab(with_added_tokens=False).values()}
     led = sorted(w[1:] for w in words if w[:1] == " " and w[1:] and not any(c.isspace() for c in w[1:]))
-    return [w for w in led if len(tokenizer.encode(" " + w, add_special_tokens=False).ids) == 1]
+    return tuple(w for w in led if len(tokenizer.encode(" " + w, add_special_tokens=False).ids) == 1)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     single = whole_tokens(tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = PieceTokenizer(tokenizer_path, len, dict.fromkeys(single, 1))
+        tokens = token_counter(tokenizer_path, single)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             counts = [sum(tokens.parts(t)) if t else 0 for t in texts]

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from pgfleet.llm import rans
-from pgfleet.llm.pieces import PieceTokenizer
+from pgfleet.llm.pieces import id_packer
 from pgfleet.llm.tables import stored
 
 BLOCK = 1 << 19  # tokens after which a block ends with its document
@@ -46,7 +46,7 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     packed = id_type(tokenizer_path, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = PieceTokenizer(tokenizer_path, lambda ids: np.array(ids, packed).tobytes())
+        tokens = id_packer(tokenizer_path, packed)
         end = np.array([end_id], packed).tobytes()
         for batch in batches:
             ids = [b"".join([*tokens.parts(t), end]) if t else end for t in batch.column("text").to_pylist()]
