@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pgfleet.llm import languages, licenses, mixing, near_duplicates, sharding, token_counts, token_file
+from pgfleet.llm import decontamination, languages, licenses, mixing, near_duplicates, sharding, token_counts, token_file
 from pgfleet.sources.storage import run_folder
 
 
@@ -67,3 +67,8 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-duplicate documents and the one kept of each."""
     return near_duplicates.link_near_duplicates(table(spark, base, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    return decontamination.find_contamination(table(spark, base, "documents"), table(spark, base, "benchmark"))
