@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pgfleet.llm import decontamination, languages, licenses, mixing, near_duplicates, sharding, token_counts, token_file
+from pgfleet.llm import decontamination, languages, licenses, mixing, near_duplicates, neighbour_graph, passages, sharding, token_counts, token_file
 from pgfleet.sources.storage import run_folder
 
 
@@ -72,3 +72,13 @@ def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark passages in every document."""
     return decontamination.find_contamination(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest rows of every hundredth embedding."""
+    return neighbour_graph.search_neighbours(table(spark, base, "embeddings"), every=100)
+
+
+def shared_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages that documents share, also with small changes."""
+    return passages.repeated_passages(table(spark, base, "documents"))
