@@ -5,7 +5,8 @@ hashed shingles, the second is applied after a circular shift by 0, 1, 2, ...
 and each shift gives one minimum.  Documents that agree in a whole band of
 minima are compared, and a link needs the exact similarity of their full sets.
 Members of a band first meet only its smallest member, so a group of n copies
-costs n comparisons; what this leaves open is then settled pair by pair.
+costs n comparisons.  Further rounds take other members for those left apart,
+and the few links that may then be missing are settled pair by pair.
 """
 
 from __future__ import annotations
@@ -141,20 +142,28 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         b = facts.select(F.col("doc_id").alias("b"), F.struct(*narrow).alias("y"))
         return pairs.join(a, "a").join(b, "b").where(alike("x", "y")).select("a", "b")
 
-    stars = met.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(confirmed(docs, possible(stars)), "star-links")
-    found = stored(components(links), "star-components")
-    # Members outside their centre's component may still be linked to others of the band.
-    label = F.coalesce("component", "doc_id").alias("component")
-    placed = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "centre", "doc_id", label)
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    mixed_bands = stored(placed.join(apart.select("band"), "band", "left_semi").join(facts, "doc_id"), "mixed-bands")
-    home = mixed_bands.where("doc_id = centre").select("band", F.col("component").alias("home"))
-    outside = mixed_bands.join(home, "band").where("component != home")
-    x, y = outside.alias("x"), mixed_bands.alias("y")
-    once = (F.col("y.component") == F.col("x.home")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & (F.col("y.doc_id") != F.col("y.centre")) & once & alike("x", "y"))
-    more = confirmed(docs, rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")))
+    def links_of(pairs: DataFrame) -> DataFrame:
+        return stored(confirmed(docs, possible(pairs.distinct())), "new-links")
+
+    # Each round compares the members of a band that are not yet connected to one of its members, another each time.
+    links, turn = links_of(met.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))), 0
+    while True:
+        found = stored(components(links), "star-components").withColumnRenamed("node", "doc_id")
+        placed = stored(met.join(found, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
+        pick = F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("centre")
+        centres = placed.groupBy("band").agg(pick, F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        outside = placed.join(centres.where("low < high and n > 2").select("band", "centre"), "band").where("component != centre.component")
+        outside = stored(outside, "outside")
+        new = links_of(outside.select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")))
+        if new.count() * 50 <= outside.select("doc_id").distinct().count():
+            break
+        links, turn = links.unionByName(new), turn + 1
+    # What few links are left lie between a member outside its centre's component and any other one.
+    x = outside.join(facts, "doc_id").alias("x")
+    y = placed.join(outside.select("band").distinct(), "band", "left_semi").join(facts, "doc_id").alias("y")
+    once = (F.col("y.component") == F.col("x.centre.component")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once & alike("x", "y"))
+    more = new.unionByName(confirmed(docs, rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))))
     all_links = links.unionByName(more).unionByName(same.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     final = components(all_links).withColumnRenamed("node", "doc_id")
     joined = signed.select("doc_id", "n_shingles").join(final, "doc_id", "left")
