@@ -120,15 +120,15 @@ def display_setting(setting: str | Column, unit: str | Column) -> Column:
     value is returned unchanged.
     """
     s, u = col(setting), col(unit)
-    is_pos_int = s.rlike(r"^[0-9]+$") & (F.length(s) <= F.lit(15))
-    n = F.when(is_pos_int, s.cast("decimal(20,0)"))
+    is_pos_int = s.rlike(r"^[0-9]+$")
+    n = F.when(is_pos_int, s.try_cast("decimal(24,0)"))
     shown = None
     for stored, (kind, factor) in UNIT_TO_BASE.items():
         base = n * F.lit(factor)
         units = MEMORY_UNITS_KB if kind == "mem" else TIME_UNITS_MS
         pick = None
         for name, size in reversed(units):
-            text = F.concat((base / F.lit(size)).cast("decimal(20,0)").cast("string"), F.lit(name))
+            text = F.concat((base / F.lit(size)).cast("decimal(29,0)").cast("string"), F.lit(name))
             cond = (base % F.lit(size)) == F.lit(0)
             pick = F.when(cond, text) if pick is None else pick.when(cond, text)
         branch = (u == F.lit(stored)) & (n > F.lit(0))

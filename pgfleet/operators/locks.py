@@ -9,6 +9,8 @@ the join and query text is attached only after it.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def blocked_queries(locks: DataFrame, sessions: DataFrame, ordered: bool = False
     return out
 
 
-def transitive_reach(spark: SparkSession, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_reach(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """All (K, src, dst) with dst reachable from src along one or more edges.
 
     Semi-naive evaluation: each round joins only the pairs found in the
@@ -81,7 +83,7 @@ def transitive_reach(spark: SparkSession, edges: DataFrame, max_rounds: int = 10
     step = e.select(*K, F.col("src").alias("mid"), F.col("dst").alias("next"))
     reach = e
     frontier = e
-    for i in range(max_rounds):
+    for i in count():
         found = (
             frontier.select(*K, "src", F.col("dst").alias("mid"))
             .join(step, K + ["mid"])

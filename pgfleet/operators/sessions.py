@@ -235,7 +235,7 @@ def frequent_active_queries(sessions: DataFrame, min_share: float = 0.01) -> Dat
     whole.  A first pass counts samples per (day, 64-bit hash of the text),
     combined map-side.  Only hashes at or above the threshold can hold a
     frequent text, and a day has at most ``1 / min_share`` of them; that
-    small, bounded set is broadcast to pick the candidate rows, whose texts
+    small set picks the candidate rows, whose texts
     are then counted exactly.  A hash collision can only add a candidate,
     never hide a frequent text, and the second pass is exact.
     """
@@ -245,7 +245,7 @@ def frequent_active_queries(sessions: DataFrame, min_share: float = 0.01) -> Dat
     per_hash = act.groupBy("day", "_h").agg(F.count(F.lit(1)).alias("_c"))
     totals = per_hash.groupBy("day").agg(F.sum("_c").alias("_n"))
     heavy = per_hash.join(totals, "day").filter(F.col("_c") >= F.col("_n") * F.lit(min_share)).select("day", "_h")
-    candidates = act.join(F.broadcast(heavy), ["day", "_h"], "left_semi")
+    candidates = act.join(heavy, ["day", "_h"], "left_semi")
     per_text = candidates.groupBy("day", "query").agg(F.count(F.lit(1)).alias("samples"))
     return (
         per_text.join(totals, "day")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pgfleet.operators import counters, feed, fleet
+from pgfleet.sources.history import read_feed_history, write_feed_history
+from pgfleet.sources.storage import run_folder
 from pgfleet.sources.tables import FleetTables
 
 
@@ -48,9 +50,15 @@ def response_time(spark: SparkSession, base: str) -> DataFrame:
     return feed.fixed_metric_rows(FleetTables(spark, base), ["response"])
 
 
-def activity_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Every standard metric of every complete snapshot."""
-    return feed.activity_feed(FleetTables(spark, base))
+def activity_feed(spark: SparkSession, base: str, history: str | None = None) -> DataFrame:
+    """Every standard metric of every complete snapshot, stored by snapshot date.
+
+    Rows go to the ``history`` table, or to a new one.  A rerun replaces the
+    dates it covers and leaves the others.  Returns the rows as stored.
+    """
+    history = history or run_folder(spark, "feed_history")
+    write_feed_history(feed.activity_feed(FleetTables(spark, base)), history)
+    return read_feed_history(spark, history).drop("snapshot_date")
 
 
 def metric_feed_wide(spark: SparkSession, base: str) -> DataFrame:

@@ -21,16 +21,20 @@ from pgfleet.sources.tables import FleetTables
 DEFAULT_METRIC_GROUPS = ("app", "table_size", "replication", "disk")
 
 
-def ingest_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Load session deliveries of both layouts into one clean, date-partitioned table."""
+def ingest_sessions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load session deliveries of both layouts into one clean, date-partitioned table.
+
+    With ``target`` the load continues the table stored there: rows it already
+    holds are not added again.  Without one it starts a new table.
+    """
     t = FleetTables(spark, base)
-    return I.ingest_sessions(spark, t.path("sessions"), run_folder(spark, "sessions"))
+    return I.ingest_sessions(spark, t.path("sessions"), target or run_folder(spark, "sessions"))
 
 
-def ingest_statements(spark: SparkSession, base: str) -> DataFrame:
-    """Load statement statistics into a clean, date-partitioned table."""
+def ingest_statements(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load statement statistics into a clean, date-partitioned table, continuing ``target`` if given."""
     t = FleetTables(spark, base)
-    return I.ingest_statements(spark, t.path("statements"), run_folder(spark, "statements"))
+    return I.ingest_statements(spark, t.path("statements"), target or run_folder(spark, "statements"))
 
 
 def ingest_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +65,7 @@ def load_registry(spark: SparkSession, base: str) -> DataFrame:
 def register_views(spark: SparkSession, base: str) -> FleetTables:
     """Register every snapshot table as a temporary view under its own name."""
     t = FleetTables(spark, base)
-    for name in ["instance_state", "sessions", "lock_entries", "database_stats", "bgwriter", "replica_status", "statements", "server_catalog", "settings", "db_catalog"]:
+    for name in ["instance_state", "sessions", "lock_entries", "database_stats", "bgwriter", "replica_status", "statements", "server_catalog", "settings", "db_catalog", "metric_defs"]:
         t.raw(name).createOrReplaceTempView(name)
     return t
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pgfleet.schemas import K
+from pgfleet.sources.storage import cut_lineage
 
 MAX_NAME_CHARS = 30
 
@@ -77,7 +78,7 @@ def run_definition(spark: SparkSession, name: str, query: str) -> DataFrame:
     """
     text = strip_statement(query)
     try:
-        res = spark.sql(f"SELECT * FROM ({text}) AS metric_result")
+        res = spark.sql(f"SELECT * FROM ({text}\n) AS metric_result")  # the text may end in a comment
         cols = res.columns
         keyed = len(cols) == 3 and [c.lower() for c in cols[:2]] == K
         if keyed:
@@ -88,10 +89,10 @@ def run_definition(spark: SparkSession, name: str, query: str) -> DataFrame:
                 F.lit(name).alias("stat_name"),
                 _as_bigint(F.col(f"`{cols[2]}`"), v.dataType).alias("stat_value"),
             )
-            out.schema  # analysis errors surface here
-            return out
+            return cut_lineage(spark, out)  # runs here, so that any failure carries the name
         first = res.schema.fields[0]
-        head = res.select(_as_bigint(F.col(f"`{first.name}`"), first.dataType).alias("v")).take(2)
+        res = res.toDF(*[f"c{i}" for i in range(len(cols))])  # names may repeat
+        head = res.select(_as_bigint(F.col("c0"), first.dataType).alias("v")).take(2)
     except MetricQueryError:
         raise
     except Exception as exc:

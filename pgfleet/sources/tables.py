@@ -81,6 +81,14 @@ class FleetTables:
         self.frames = dict(frames or {})
         self._cache: dict[tuple[str, str], DataFrame] = {}
 
+    def fresh(self) -> FleetTables:
+        """The same tables without readers made so far.
+
+        A reader lists its files once.  Long-running streams take fresh ones
+        for every micro-batch, to see what was delivered since.
+        """
+        return FleetTables(self.spark, self.base, self.frames)
+
     def path(self, name: str) -> str:
         if self.base is None:
             raise ValueError(f"no folder given and no frame supplied for table {name!r}")

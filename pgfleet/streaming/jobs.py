@@ -70,6 +70,7 @@ def feed_for_snapshots(static: FleetTables, states: DataFrame) -> DataFrame:
     before any aggregation, so a micro-batch costs in proportion to its own
     snapshots.
     """
+    static = static.fresh()
     keys = states.select(*K).distinct()
     frames = {"instance_state": states}
     for name in ["sessions", "database_stats", "bgwriter", "replica_status"]:
@@ -174,7 +175,7 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("is_reset", T.BooleanType()),
     ]
 )
-KEPT_SCHEMA = T.StructType([T.StructField("ts_us", T.LongType()), T.StructField("value", T.LongType())])
+KEPT_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in ("ts_us", "value", "arrival")])
 IDLE_EXPIRY_MS = 24 * 3600 * 1000
 POINT_SCHEMA = T.StructType(
     [
@@ -194,6 +195,7 @@ def counter_points_for(states: DataFrame, static: FleetTables) -> DataFrame:
     snapshots with semi-joins before they are aggregated, so the cost is in
     proportion to the batch.  WAL points exist only for primaries.
     """
+    static = static.fresh()
     keys = states.select(*K).distinct()
     dbs = drop_copies(static.raw("database_stats").join(keys, K, "left_semi"), IDENTITY["database_stats"])
     bgw = drop_copies(static.raw("bgwriter").join(keys, K, "left_semi"), IDENTITY["bgwriter"])
@@ -236,8 +238,8 @@ def _deltas_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: Group
     """Per (instance_id, stat_name): compare each newer point with the kept one.
 
     Points are taken in arrival order; a point not newer than the kept point
-    gives no row.  The kept point lives in the group state and expires once
-    the event-time watermark is a day past it.
+    gives no row.  The kept point lives in the group state with its arrival
+    time.  A key that nothing arrived for in a day starts again.
     """
     if state.hasTimedOut:
         state.remove()
@@ -246,12 +248,13 @@ def _deltas_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: Group
     if pdf.empty:
         return
     pdf = pdf.sort_values(["ingest_ts", "snapshot_ts"], kind="stable")
-    kept_ts, kept_v = (None, None)
-    if state.exists:
-        kept_ts, kept_v = state.get
+    kept_ts, kept_v, kept_arrival = state.get if state.exists else (None, None, None)
     out = []
-    for ts, v in zip(pdf["snapshot_ts"], pdf["value"]):
+    for ts, v, arrived in zip(pdf["snapshot_ts"], pdf["value"], pdf["ingest_ts"]):
         ts_us = int(pd.Timestamp(ts).value // 1000)
+        arrival = int(pd.Timestamp(arrived).value // 1_000_000)
+        if kept_ts is not None and arrival - kept_arrival > IDLE_EXPIRY_MS:
+            kept_ts, kept_v = None, None
         v = None if pd.isna(v) else int(v)
         if kept_ts is not None and ts_us <= kept_ts:
             continue
@@ -263,9 +266,9 @@ def _deltas_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: Group
             else:
                 reset = True
         out.append((key[0], ts, key[1], delta, rate, reset))
-        kept_ts, kept_v = ts_us, v
-    state.update((kept_ts, kept_v))
-    expiry = max(kept_ts // 1000 + IDLE_EXPIRY_MS, state.getCurrentWatermarkMs() + 1)
+        kept_ts, kept_v, kept_arrival = ts_us, v, arrival
+    state.update((kept_ts, kept_v, kept_arrival))
+    expiry = max(kept_arrival + IDLE_EXPIRY_MS, state.getCurrentWatermarkMs() + 1)
     state.setTimeoutTimestamp(expiry)
     if out:
         res = pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
@@ -277,12 +280,13 @@ def _deltas_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: Group
 def counter_delta_stream(points: DataFrame, idle_expiry: str = "1 day") -> DataFrame:
     """Counter deltas of a point stream with per-key state across micro-batches.
 
-    The event-time watermark (``idle_expiry`` behind the newest snapshot)
-    drives the expiry of idle keys.  An event-time timeout, unlike a
+    The watermark (``idle_expiry`` behind the newest arrival) drives the
+    expiry of idle keys.  It follows arrival times, so a server whose
+    snapshots are days behind the others' loses nothing.  An event-time timeout, unlike a
     processing-time one, lets a drain-and-stop trigger finish once the input
     is exhausted.
     """
-    return points.withWatermark("snapshot_ts", idle_expiry).groupBy("instance_id", "stat_name").applyInPandasWithState(
+    return points.withWatermark("ingest_ts", idle_expiry).groupBy("instance_id", "stat_name").applyInPandasWithState(
         _deltas_with_state, DELTA_SCHEMA, KEPT_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
