@@ -6,7 +6,7 @@ and each shift gives one minimum.  Documents that agree in a whole band of
 minima are compared, and a link needs the exact similarity of their full sets.
 Members of a band first meet only its smallest member, so a group of n copies
 costs n comparisons.  Further rounds take other members for those left apart,
-and the few links that may then be missing are settled pair by pair.
+and the few links that may then be missing are found by rare shingles.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ BANDS, ROWS = 40, 4  # a pair at similarity 0.75 meets in no band once in four m
 SHARED = 75  # percent of the union that linked documents share
 #: Of 160 one-bit minima, a pair at 0.75 differs in 20; more than 50 is over 7 standard deviations away.
 DIFFERING = 50
+RARE = 50  # documents that a rare shingle occurs in at most; a matter of speed only
 
 
 def sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +117,43 @@ def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * SHARED).select("a", "b")
 
 
+def apart(docs: DataFrame, outside: DataFrame, placed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that may be linked although no centre connected them.
+
+    With shingles ordered from rare to common, linked sets share one of their
+    first quarter.  If that one is rare, a join on rare shingles finds the
+    pair.  Otherwise the two share no rare shingle at all, and both must have
+    enough common ones; few texts far from their group's centre do.
+    """
+    members = stored(placed.join(outside.select("band").distinct(), "band", "left_semi"), "open-bands")
+    open_docs = outside.select("doc_id").distinct().withColumn("open", F.lit(True))
+    known = members.select("doc_id", "component").distinct().join(open_docs, "doc_id", "left")
+    texts = docs.select("doc_id", "text").join(known, "doc_id", "left_semi")
+    shingles = stored(shingle_sets(texts).select("doc_id", F.explode("shingles").alias("shingle")), "open-shingles")
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    ordered = F.sort_array(F.collect_list(F.struct("n", "shingle")))
+    listed = stored(shingles.join(rare, "shingle").groupBy("doc_id").agg(ordered.alias("rare")), "rare-shingles")
+
+    first = F.slice("rare", 1, F.floor(F.col("n_shingles") * (100 - SHARED) / 100).cast("int") + 1)
+    keys = listed.join(facts.select("doc_id", "n_shingles"), "doc_id").select("doc_id", F.explode(first).alias("key")).where("key.n > 1")
+    keys = stored(keys.join(known, "doc_id").select("key.shingle", "doc_id", "component", "open"), "rare-keys")
+    x, y = keys.where("open").alias("x"), keys.alias("y")
+    once = F.col("y.open").isNull() | (F.col("x.doc_id") < F.col("y.doc_id"))
+    by_rare = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once)
+
+    common = F.col("n_shingles") - F.coalesce(F.size("rare"), F.lit(0))
+    rich = members.join(facts, "doc_id").join(listed, "doc_id", "left").withColumn("common", common).drop("rare")
+    lowest = rich.groupBy("band").agg(F.min("n_shingles").alias("lowest"))
+    partner = F.greatest(F.col("lowest"), F.ceil(F.col("n_shingles") * SHARED / 100))
+    rich = rich.join(lowest, "band").where(F.col("common") * (100 + SHARED) >= (F.col("n_shingles") + partner) * SHARED)
+    rich = stored(rich.join(open_docs, "doc_id", "left").drop("lowest"), "rich-in-common")
+    x, y = rich.where("open").alias("x"), rich.alias("y")
+    enough = F.least("x.common", "y.common") * (100 + SHARED) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * SHARED
+    by_common = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once & enough & alike("x", "y"))
+    pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
+    return by_rare.select(*pair).unionByName(by_common.select(*pair))
+
+
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
@@ -158,12 +196,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         if new.count() * 50 <= outside.select("doc_id").distinct().count():
             break
         links, turn = links.unionByName(new), turn + 1
-    # What few links are left lie between a member outside its centre's component and any other one.
-    x = outside.join(facts, "doc_id").alias("x")
-    y = placed.join(outside.select("band").distinct(), "band", "left_semi").join(facts, "doc_id").alias("y")
-    once = (F.col("y.component") == F.col("x.centre.component")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once & alike("x", "y"))
-    more = new.unionByName(confirmed(docs, rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))))
+    more = new.unionByName(links_of(apart(docs, outside, placed, facts)))
     all_links = links.unionByName(more).unionByName(same.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     final = components(all_links).withColumnRenamed("node", "doc_id")
     joined = signed.select("doc_id", "n_shingles").join(final, "doc_id", "left")
