@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pgfleet.llm.components import components
 from pgfleet.llm.shingles import SPACES, grams, mixed, slices, word_hashes
-from pgfleet.llm.tables import stored
+from pgfleet.llm.tables import small, stored
 
 WORDS = 5  # in a shingle
 BANDS, ROWS = 40, 4  # a pair at similarity 0.75 meets in no band once in four million times
@@ -166,8 +166,10 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = stored(signatures(docs), "signatures")
     filled = signed.where("n_shingles > 0")
-    groups = filled.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"))
-    same = stored(filled.select("doc_id", "n_shingles", "set_hash").join(groups, ["n_shingles", "set_hash"]).select("doc_id", "first"), "equal-sets")
+    groups = filled.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copied = small(stored(groups.where("n > 1").drop("n"), "copied-sets"))
+    same = filled.select("doc_id", "n_shingles", "set_hash").join(copied, ["n_shingles", "set_hash"], "left")
+    same = stored(same.select("doc_id", F.coalesce("first", "doc_id").alias("first")), "equal-sets")
     narrow = ["doc_id", "n_shingles", "s1", "s2", "s3"]
     single = filled.join(same.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
     members = single.select("doc_id", F.explode("bands").alias("band"))
