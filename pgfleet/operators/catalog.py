@@ -4,7 +4,8 @@ Each dump row holds lists (classes, namespaces, statistics, files, ...).
 They are exploded into flat rows keyed by KD = (instance_id, snapshot_ts,
 dbname) and joined on KD plus an oid, so a large dump is spread over many
 tasks by oid instead of being handled as one row.  Role and tablespace
-names come from the server catalog of the same snapshot, joined on K.
+names come from the server catalog of the same snapshot, looked up in the
+dump row before it is exploded.
 Object ids repeat across databases and servers, so every join carries the
 full key.
 """
@@ -23,7 +24,6 @@ from pgfleet.functions.expressions import (
     owner_name,
     size_pretty,
 )
-from pgfleet.operators.statements import role_names, tablespace_names
 from pgfleet.schemas import CATALOG_LISTS, K, KD
 
 
@@ -38,12 +38,24 @@ def _namespaces(db_catalog: DataFrame, oid_col: str) -> DataFrame:
     return flat(db_catalog, "namespaces").select(*KD, F.col("oid").alias(oid_col), "nspname")
 
 
-def _roles(server_catalog: DataFrame, oid_col: str) -> DataFrame:
-    return role_names(server_catalog).withColumnRenamed("oid", oid_col)
+def _name_of(entries: str, name: str, oid: str) -> Column:
+    """``name`` of the entry with this oid in a list column, or NULL."""
+    return F.get(F.filter(entries, lambda e: e["oid"] == F.col(oid)), F.lit(0))[name]
 
 
-def _tablespaces(server_catalog: DataFrame) -> DataFrame:
-    return tablespace_names(server_catalog).withColumnRenamed("oid", "reltablespace")
+def flat_named(db_catalog: DataFrame, server_catalog: DataFrame, name: str, owner: str) -> DataFrame:
+    """``flat`` with the owner's role name and, for classes, the tablespace name.
+
+    The server's short name lists are joined to whole dumps, before these are
+    exploded.  A join per element would send all relations of one owner or of
+    the default tablespace to one task.
+    """
+    names = server_catalog.select(*K, "roles", "tablespaces")
+    e = db_catalog.select(*KD, name).join(names, K, "left").select(*KD, "roles", "tablespaces", F.explode(name).alias("_e"))
+    looked_up = [_name_of("roles", "rolname", f"_e.{owner}").alias("rolname")]
+    if name == "classes":
+        looked_up.append(_name_of("tablespaces", "spcname", "_e.reltablespace").alias("spcname"))
+    return e.select(*KD, "_e.*", *looked_up)
 
 
 def _tablespace_name() -> Column:
@@ -53,14 +65,10 @@ def _tablespace_name() -> Column:
 
 def _classes_named(db_catalog: DataFrame, server_catalog: DataFrame | None = None, kinds: list[str] | None = None) -> DataFrame:
     """Classes with schema name and, with a server catalog, owner and tablespace names."""
-    c = flat(db_catalog, "classes")
+    c = flat(db_catalog, "classes") if server_catalog is None else flat_named(db_catalog, server_catalog, "classes", "relowner")
     if kinds is not None:
         c = c.filter(F.col("relkind").isin(*kinds))
-    c = c.join(_namespaces(db_catalog, "relnamespace"), KD + ["relnamespace"], "left")
-    if server_catalog is not None:
-        c = c.join(_roles(server_catalog, "relowner"), K + ["relowner"], "left")
-        c = c.join(_tablespaces(server_catalog), K + ["reltablespace"], "left")
-    return c
+    return c.join(_namespaces(db_catalog, "relnamespace"), KD + ["relnamespace"], "left")
 
 
 def db_objects(db_catalog: DataFrame, server_catalog: DataFrame) -> DataFrame:
@@ -118,20 +126,25 @@ def relation_sizes(db_catalog: DataFrame) -> DataFrame:
     )
     classes = flat(db_catalog, "classes").select(*KD, "oid", "reltoastrelid")
     own = files.select(*KD, F.col("relid").alias("oid"), F.col("bytes").alias("own_bytes"))
+    own_idx = idx_bytes.select(*KD, F.col("indrelid").alias("oid"), F.col("idx_bytes").alias("own_idx_bytes"))
+    # Most relations have no TOAST table; only the others take part in its joins.
+    toasted = classes.filter(F.col("reltoastrelid") != F.lit(0)).distinct()
     toast = files.select(*KD, F.col("relid").alias("reltoastrelid"), F.col("bytes").alias("toast_bytes"))
     toast_idx = idx_bytes.select(*KD, F.col("indrelid").alias("reltoastrelid"), F.col("idx_bytes").alias("toast_idx_bytes"))
-    own_idx = idx_bytes.select(*KD, F.col("indrelid").alias("oid"), F.col("idx_bytes").alias("own_idx_bytes"))
-    j = (
-        classes.join(own, KD + ["oid"], "left")
-        .join(toast, KD + ["reltoastrelid"], "left")
+    toast_sizes = (
+        toasted.join(toast, KD + ["reltoastrelid"], "left")
         .join(toast_idx, KD + ["reltoastrelid"], "left")
+        .groupBy(*KD, "oid")
+        .agg(F.sum(F.coalesce("toast_bytes", F.lit(0)) + F.coalesce("toast_idx_bytes", F.lit(0))).alias("toast_total"))
+    )
+    j = (
+        classes.select(*KD, "oid")
+        .join(own, KD + ["oid"], "left")
         .join(own_idx, KD + ["oid"], "left")
+        .join(toast_sizes, KD + ["oid"], "left")
     )
     zero = F.lit(0).cast("bigint")
-    has_toast = F.col("reltoastrelid").isNotNull() & (F.col("reltoastrelid") != F.lit(0))
-    table_size = F.coalesce(F.col("own_bytes"), zero) + F.when(
-        has_toast, F.coalesce(F.col("toast_bytes"), zero) + F.coalesce(F.col("toast_idx_bytes"), zero)
-    ).otherwise(zero)
+    table_size = F.coalesce(F.col("own_bytes"), zero) + F.coalesce(F.col("toast_total"), zero)
     indexes_size = F.coalesce(F.col("own_idx_bytes"), zero)
     return j.select(
         *KD,
@@ -151,9 +164,7 @@ def db_tables_size(db_catalog: DataFrame, server_catalog: DataFrame) -> DataFram
 
 def db_indexes(db_catalog: DataFrame, server_catalog: DataFrame) -> DataFrame:
     """Indexes with their table, definition and usage statistics."""
-    c = flat(db_catalog, "classes").filter(F.col("relkind") == F.lit("i"))
-    c = c.join(_namespaces(db_catalog, "relnamespace"), KD + ["relnamespace"], "left")
-    c = c.join(_tablespaces(server_catalog), K + ["reltablespace"], "left")
+    c = _classes_named(db_catalog, server_catalog, ["i"])
     stats = flat(db_catalog, "index_stats").select(
         *KD,
         F.col("indexrelid").alias("oid"),
@@ -208,9 +219,8 @@ def db_attributes(db_catalog: DataFrame) -> DataFrame:
 
 
 def _procedures_named(db_catalog: DataFrame, server_catalog: DataFrame) -> DataFrame:
-    p = flat(db_catalog, "procedures")
-    p = p.join(_namespaces(db_catalog, "pronamespace"), KD + ["pronamespace"], "left")
-    return p.join(_roles(server_catalog, "proowner"), K + ["proowner"], "left")
+    p = flat_named(db_catalog, server_catalog, "procedures", "proowner")
+    return p.join(_namespaces(db_catalog, "pronamespace"), KD + ["pronamespace"], "left")
 
 
 def db_functions(db_catalog: DataFrame, server_catalog: DataFrame) -> DataFrame:

@@ -74,8 +74,9 @@ def snapshot_gaps(snapshots: DataFrame, factor: float = 1.5) -> DataFrame:
 
     The median is the lower median of the server's intervals (element
     floor((n - 1) / 2) of the sorted list).  Consecutive pairs come from the
-    day-bucketed previous-point lookup; the exact median needs one ordered
-    pass over a server's intervals (one row per poll).
+    day-bucketed previous-point lookup.  For the median, intervals are counted
+    per millisecond, and only those of the millisecond that holds it are put
+    in order.
     """
     s = snapshots.select(*K).distinct()
     pairs = previous_points(s, ["instance_id"], "snapshot_ts", {"start": F.col("snapshot_ts")})
@@ -83,13 +84,17 @@ def snapshot_gaps(snapshots: DataFrame, factor: float = 1.5) -> DataFrame:
         F.col("gap_start").isNotNull()
     )
     iv = iv.withColumn("gap_s", seconds_between("gap_start", "gap_end"))
-    by_len = Window.partitionBy("instance_id").orderBy("gap_s", "gap_start")
-    ranked = iv.withColumn("_rn", F.row_number().over(by_len)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("instance_id"))
-    )
-    median = ranked.filter(F.col("_rn") == F.floor((F.col("_n") - F.lit(1)) / F.lit(2)) + F.lit(1)).select(
-        "instance_id", F.col("gap_s").alias("median_s")
+    iv = iv.withColumn("_ms", F.floor(F.col("gap_s") * F.lit(1000)))
+    by_ms = Window.partitionBy("instance_id").orderBy("_ms")
+    counts = iv.groupBy("instance_id", "_ms").agg(F.count(F.lit(1)).alias("_n")).select(
+        "*", F.sum("_n").over(by_ms).alias("_upto"), F.sum("_n").over(Window.partitionBy("instance_id")).alias("_all")
     )
+    nth = F.floor((F.col("_all") - F.lit(1)) / F.lit(2)) + F.lit(1) - (F.col("_upto") - F.col("_n"))
+    middle = counts.withColumn("_nth", nth).filter(F.col("_nth").between(F.lit(1), F.col("_n"))).select("instance_id", "_ms", "_nth")
+    inside = Window.partitionBy("instance_id").orderBy("gap_s")
+    median = iv.join(middle, ["instance_id", "_ms"]).withColumn("_rn", F.row_number().over(inside)).filter(
+        F.col("_rn") == F.col("_nth")
+    ).select("instance_id", F.col("gap_s").alias("median_s"))
     return iv.join(median, "instance_id").filter(F.col("gap_s") > F.col("median_s") * F.lit(factor)).select(
         "instance_id", "gap_start", "gap_end", "gap_s", "median_s"
     )

@@ -184,14 +184,18 @@ def client_fanout(sessions: DataFrame) -> DataFrame:
 
 
 def user_activity_ranking(sessions: DataFrame) -> DataFrame:
-    """Daily dense ranking of users by the number of active samples."""
+    """Daily dense ranking of users by the number of active samples.
+
+    Only the distinct numbers of a day are put in order, not all its users.
+    """
     per_user = sessions.filter(F.col("usename").isNotNull()).groupBy(utc_day("snapshot_ts").alias("day"), "usename").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("state") == F.lit("active")).alias("active_samples"),
         F.countDistinct("instance_id").alias("instances"),
     )
     w = Window.partitionBy("day").orderBy(F.col("active_samples").desc())
-    return per_user.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    ranks = per_user.select("day", "active_samples").distinct().withColumn("rank", F.row_number().over(w).cast("int"))
+    return per_user.join(ranks, ["day", "active_samples"]).select(*per_user.columns, "rank")
 
 
 def approx_distinct_clients(sessions_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
