@@ -101,22 +101,45 @@ def transitive_reach(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return reach
 
 
-def blocking_chain_roots(spark: SparkSession, blocked: DataFrame) -> DataFrame:
+def blocking_chain_roots(spark: SparkSession, locks: DataFrame, sessions: DataFrame) -> DataFrame:
     """Follow lock waits transitively to the sessions at the roots of each chain.
 
-    ``blocked`` are blocked_queries rows.  One row per pid with an outgoing
-    edge: how many other pids it depends on, the root pids (reached pids
-    that wait on nobody), and whether it sits on a cycle.
+    A session depends on every other session that holds or awaits a lock it
+    waits for, as in ``blocked_queries``.  One row per session that depends on
+    another: how many others it depends on in the end, the roots among them
+    (which depend on nobody), and whether it depends on itself.
+
+    The chains are followed from lock object to lock object, and sessions that
+    wait for the same objects share one result, so n sessions waiting for one
+    lock cost n rows and not the n * n pairs between them.
     """
-    edges = blocked.select(*K, F.col("blocked_pid").alias("src"), F.col("blocking_pid").alias("dst")).distinct()
-    reach = transitive_reach(spark, edges)
-    waiters = edges.select(*K, F.col("src").alias("dst")).distinct().withColumn("_waits", F.lit(True))
-    marked = reach.join(waiters, K + ["dst"], "left")
-    return marked.groupBy(*K, F.col("src").alias("pid")).agg(
-        F.count_if(F.col("dst") != F.col("src")).cast("int").alias("n_reachable"),
-        F.sort_array(F.collect_set(F.when(F.col("_waits").isNull(), F.col("dst")))).alias("root_pids"),
-        F.max(F.col("dst") == F.col("src")).alias("in_cycle"),
+    lock = F.struct("locktype", *LOCK_IDENTITY).alias("lock")
+    known = locks.filter(F.col("pid").isNotNull() & F.col("locktype").isNotNull()).join(sessions.select(*K, "pid"), K + ["pid"], "left_semi")
+    members = known.groupBy(*K, lock, "pid").agg(F.coalesce(F.max(~F.col("granted")), F.lit(False)).alias("waits"))
+    contested = members.groupBy(*K, "lock").agg(F.count(F.lit(1)).alias("_n"), F.count_if("waits").alias("waiters"))
+    contested = contested.filter((F.col("_n") > F.lit(1)) & (F.col("waiters") > F.lit(0))).drop("_n")
+    members = cut_lineage(spark, members.join(contested, K + ["lock"]))
+    waits = members.filter("waits").select(*K, "pid", "lock")
+
+    steps = members.select(*K, "pid", F.col("lock").alias("src")).join(waits.withColumnRenamed("lock", "dst"), K + ["pid"])
+    reach = transitive_reach(spark, steps.filter(F.col("src") != F.col("dst")))
+    itself = contested.select(*K, F.col("lock").alias("src"), F.col("lock").alias("dst"))
+    waiters = waits.groupBy(*K, "pid").agg(F.sort_array(F.collect_set("lock")).alias("awaited"))
+    starts = waiters.select(*K, "awaited").distinct().select("*", F.explode("awaited").alias("src"))
+    reached = starts.join(reach.unionByName(itself), K + ["src"]).select(*K, "awaited", F.col("dst").alias("lock")).distinct()
+    reached = cut_lineage(spark, reached)
+
+    pids = reached.join(members, K + ["lock"]).select(*K, "awaited", "pid").distinct()
+    marked = pids.join(waiters.select(*K, "pid", F.lit(True).alias("_waits")), K + ["pid"], "left")
+    shared = marked.groupBy(*K, "awaited").agg(
+        (F.count(F.lit(1)) - F.lit(1)).cast("int").alias("n_reachable"),
+        F.sort_array(F.collect_list(F.when(F.col("_waits").isNull(), F.col("pid")))).alias("root_pids"),
     )
+    # A session depends on itself if another one waits for a lock it holds or awaits, and is reached.
+    wanted = members.filter(F.col("waiters") > F.col("waits").cast("int")).join(waiters, K + ["pid"])
+    cycles = wanted.join(reached, K + ["awaited", "lock"], "left_semi").select(*K, "pid", F.lit(True).alias("_cycle")).distinct()
+    out = waiters.join(shared, K + ["awaited"]).join(cycles, K + ["pid"], "left")
+    return out.select(*K, "pid", "n_reachable", "root_pids", F.coalesce("_cycle", F.lit(False)).alias("in_cycle"))
 
 
 def lock_contention_hotspots(locks: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def blocked_queries(spark: SparkSession, base: str) -> DataFrame:
 def blocking_chain_roots(spark: SparkSession, base: str) -> DataFrame:
     """Roots and depth of the lock-wait chains of every snapshot."""
     t = FleetTables(spark, base)
-    return L.blocking_chain_roots(spark, L.blocked_queries(t.clean("lock_entries"), t.clean("sessions")))
+    return L.blocking_chain_roots(spark, t.clean("lock_entries"), t.clean("sessions"))
 
 
 def lock_contention_hotspots(spark: SparkSession, base: str) -> DataFrame:

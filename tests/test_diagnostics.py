@@ -69,28 +69,36 @@ def brute_force_reach(edges: dict[int, set[int]]) -> dict[int, set[int]]:
 
 def test_chain_roots_match_brute_force(spark):
     rng = random.Random(11)
-    pairs = []
-    graphs = {}
-    for snap in range(6):
-        ts = T0 + dt.timedelta(minutes=snap)
+    rows, graphs = [], {}
+    for snap in range(12):
+        inst = f"pg-{snap}"
+        held = [(rng.randint(1, 12), rng.random() < 0.5, rng.randint(1, 9)) for _ in range(rng.randint(3, 22))]
+        rows += [lock(pid, granted, relation=relation, inst=inst) for pid, granted, relation in held]
         g: dict[int, set[int]] = {}
-        for _ in range(rng.randint(3, 14)):
-            a, b = rng.randint(1, 9), rng.randint(1, 9)
-            if a != b:
-                g.setdefault(a, set()).add(b)
-                pairs.append(("pg-a", ts, dt.timedelta(0), a, "u", b, "u", "q", "q"))
-        graphs[ts] = g
-    schema = "instance_id string, snapshot_ts timestamp, locked_time interval day to second, blocked_pid int, blocked_user string, blocking_pid int, blocking_user string, blocked_statement string, current_statement_in_blocking_process string"
-    got = {(r["snapshot_ts"], r["pid"]): r for r in L.blocking_chain_roots(spark, spark.createDataFrame(pairs, schema)).collect()}
+        for a, granted, relation in held:
+            others = {b for b, _, r in held if r == relation and b not in (a, 12)}
+            if not granted and a != 12 and others:  # pid 12 has no session row
+                g.setdefault(a, set()).update(others)
+        graphs[inst] = g
+    sessions = [sess(p, inst=inst) for inst in graphs for p in range(1, 12)]
+    out = L.blocking_chain_roots(spark, spark.createDataFrame(rows, LOCK_ENTRIES), spark.createDataFrame(sessions, SESSIONS))
+    got = {(r["instance_id"], r["pid"]): r for r in out.collect()}
     expected = 0
-    for ts, g in graphs.items():
+    for inst, g in graphs.items():
         for pid, reach in brute_force_reach(g).items():
             expected += 1
-            r = got[(ts, pid)]
+            r = got[(inst, pid)]
             assert r["n_reachable"] == len(reach - {pid})
             assert r["in_cycle"] == (pid in reach)
             assert list(r["root_pids"]) == sorted(n for n in reach if n not in g)
-    assert expected == len(got)
+    assert expected == len(got) > 20
+
+
+def test_many_waiters_on_one_lock(spark):
+    locks = spark.createDataFrame([lock(0, True), *[lock(p, False) for p in range(1, 2001)]], LOCK_ENTRIES)
+    out = L.blocking_chain_roots(spark, locks, spark.createDataFrame([sess(p) for p in range(2001)], SESSIONS))
+    rows = {(r["n_reachable"], tuple(r["root_pids"]), r["in_cycle"]) for r in out.collect()}
+    assert rows == {(2000, (0,), True)} and out.count() == 2000
 
 
 def test_top_query_shares(spark):
