@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
+from pgfleet.llm import near_duplicates
 from pgfleet.llm.decontamination import find_contamination
 from pgfleet.llm.near_duplicates import link_near_duplicates
 from pgfleet.llm.neighbour_graph import search_neighbours
@@ -15,24 +18,50 @@ from pgfleet.llm.passages import repeated_passages
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def test_near_duplicates(docs, rows, empty):
+def linked(rows) -> dict[int, tuple[int, int, bool]]:
+    """Set size, component and kept of every document, from comparing all pairs."""
     sets = {}
     for doc_id, text, *_ in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         sets[doc_id] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    label = {d: d for d in sets}
-    for _ in sets:  # as many rounds as the longest chain could need
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and 100 * len(x & y) >= 75 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
-        if all(label[label[d]] == label[d] for d in label):
-            break
-    found = {r["doc_id"]: tuple(r)[1:] for r in link_near_duplicates(docs).collect()}
-    assert found == {d: (len(s), label[d], label[d] == d) for d, s in sets.items()}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if a < b and x and 100 * len(x & y) >= 75 * len(x | y)]
+    label, before = {d: d for d in sets}, None
+    while label != before:
+        before = dict(label)
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {d: (len(s), label[d], label[d] == d) for d, s in sets.items()}
+
+
+def test_near_duplicates(docs, rows, empty):
+    assert {r["doc_id"]: tuple(r)[1:] for r in link_near_duplicates(docs).collect()} == linked(rows)
     assert link_near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("rare", [2, 50])
+def test_links_among_texts_far_from_their_group(spark, monkeypatch, rare):
+    """Changed copies of one text, many below the limit, some of them with near copies of their own."""
+    monkeypatch.setattr(near_duplicates, "RARE", rare)
+    r = random.Random(8)
+    base, texts = [f"w{i}" for i in range(140)], []
+
+    def changed(words, times):
+        words = list(words)
+        for i in r.sample(range(len(words)), times):
+            words[i] = r.choice(["x", "y", f"z{r.randrange(999)}"])
+        return words
+
+    for i in range(120):
+        texts.append(changed(base, 8 - i % 8))
+        if i % 5 == 0:
+            texts.append(changed(texts[-1], 2))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    expected = linked(rows)
+    assert len({c for _, c, _ in expected.values()}) > 20
+    found = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {d["doc_id"]: tuple(d)[1:] for d in found} == expected
+
+
 def test_benchmark_passages(spark, docs, rows, empty):
     items = [(1, "THE"), (2, rows[0][1]), (3, None), (4, " .. "), (5, " ".join(rows[6][1].split()[:9])), (6, rows[-1][1][:200]), (7, "é E")]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
