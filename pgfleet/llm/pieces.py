@@ -8,6 +8,7 @@ needs to go through the tokenizer once per worker only.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterable
 from functools import cache
 from typing import Any
@@ -53,10 +54,13 @@ class Words:
 class Pieces(dict):
     """Maps a piece (without ``lead``) to what ``value`` makes of its token ids."""
 
-    def __init__(self, tokenizer: Tokenizer, words: Words, value: Callable[[list[int]], Any], lead: str, known: dict):
+    #: A word and the signs behind it never share a token; an apostrophe may open a unit of its own.
+    SIGNED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]+)")
+
+    def __init__(self, tokenizer: Tokenizer, words: Words, value: Callable[[list[int]], Any], lead: str, known: dict, bare: Pieces | None = None):
         super().__init__(known)
         self.tokenizer, self.words, self.value, self.lead, self.known = tokenizer, words, value, lead, known
-        self.signs = {s: value(tokenizer.encode(s, add_special_tokens=False).ids) for s in ",."}
+        self.bare = self if bare is None else bare  # for what follows inside a piece, without a lead
 
     def __missing__(self, piece: str) -> Any:
         if self.lead and (not piece or piece.isspace()):
@@ -66,9 +70,12 @@ class Pieces(dict):
             self.update(self.known)
         if Words.PLAIN.fullmatch(piece):
             found = self.value(self.words.ids(self.lead, piece))
-        elif piece[-1:] in self.signs and Words.PLAIN.fullmatch(piece, 0, len(piece) - 1):
-            found = self[piece[:-1]] + self.signs[piece[-1]]  # a letter and a sign never share a token
+        elif signed := self.SIGNED.fullmatch(piece):
+            found = self[signed[1]] + self.bare[signed[2]]
         else:
+            line, end, rest = piece.partition("\n")
+            if end and line and not line[-1].isspace() and Words.PLAIN.match(rest):
+                return self[line] + self.bare[end] + self.bare[rest]  # a lone line end before a letter is a unit
             found = self.value(self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids)
         if len(piece) <= 64:
             self[piece] = found
@@ -87,7 +94,7 @@ class PieceTokenizer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         words = Words(self.tokenizer)
         self.exact = Pieces(self.tokenizer, words, value, "", {})
-        self.spaced = Pieces(self.tokenizer, words, value, " ", known or {})
+        self.spaced = Pieces(self.tokenizer, words, value, " ", known or {}, self.exact)
 
     def parts(self, text: str) -> Iterable[Any]:
         if any(s in text for s in self.special):
@@ -108,4 +115,5 @@ def token_counter(path: str, single: tuple[str, ...]) -> PieceTokenizer:
 @cache
 def id_packer(path: str, packed: str) -> PieceTokenizer:
     """Gives token ids as bytes of the packed type; shared by all tasks of a worker."""
-    return PieceTokenizer(path, lambda ids: np.array(ids, packed).tobytes())
+    unit = np.dtype(packed).char
+    return PieceTokenizer(path, lambda ids: struct.pack(f"<{len(ids)}{unit}", *ids))

@@ -69,9 +69,9 @@ def symbol_counts(tokens: DataFrame, packed: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                seen, n = np.unique(np.frombuffer(ids.as_buffer(), packed), return_counts=True)
-                total[seen] += n
+            for start in range(0, batch.num_rows, 256):
+                ids = b"".join(batch.column("ids").slice(start, 256).to_pylist())
+                total += np.bincount(np.frombuffer(ids, packed), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"symbol": pa.array(seen, pa.int64()), "n": pa.array(total[seen], pa.int64())})
 
