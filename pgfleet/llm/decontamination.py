@@ -91,7 +91,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
       of their sorted, comma-joined ids;
     - contaminated: at least one word in twenty is hit.
 
-    A null text has no words.  doc_id must be unique; other columns are ignored.
+    A null text has no words.  Rows without doc_id are never hit, and texts that
+    share a doc_id share their hits.  Other columns are ignored.
     """
     sized = benchmark.select("item_id", "text", words(F.col("text")).alias("found")).withColumn("n", F.size("found")).where("n > 0")
     lengths = sorted({r["n"] for r in sized.select(F.least("n", F.lit(WINDOW)).alias("n")).distinct().collect()})

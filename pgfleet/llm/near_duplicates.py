@@ -161,8 +161,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     shorter text is one shingle; a text without words, or null, has an empty
     set and no links.  Documents are linked if their sets share at least 75 %
     of their union, and ``component_id`` is the smallest doc_id reachable over
-    links.  ``kept`` marks that one document.  doc_id must be unique; other
-    columns are ignored.
+    links.  ``kept`` marks that one document.  Rows without doc_id have neither; texts
+    that share a doc_id share their links.  Other columns are ignored.
     """
     signed = stored(signatures(docs), "signatures")
     filled = signed.where("n_shingles > 0")

@@ -192,6 +192,7 @@ def aligned(docs: DataFrame, found: DataFrame) -> DataFrame:
         length = F.element_at(f"at_{side}", -1) + SEED + MARGIN - start
         found = found.join(words.withColumnRenamed("doc_id", side), side).withColumn(f"from_{side}", start)
         found = found.withColumn(cut, F.slice("words", F.col(f"from_{side}") + 1, length)).drop("words")
+        found = found.where(F.size(cut) >= length - MARGIN)  # else it is another text of that id
     return found.mapInArrow(measure, kinds)
 
 
@@ -203,10 +204,10 @@ def repeated_passages(docs: DataFrame, least: int = 40) -> DataFrame:
     other_ids (documents that hold it, the first holder among them), equal (the
     largest equal share of words) and kept, true where no document with a
     smaller id was found to hold it.  Equal texts are one long passage.  Texts
-    that are null or too short have none.  doc_id must be unique; other
-    columns are ignored.
+    that are null, too short or without doc_id have none.  doc_id should be
+    unique; other columns are ignored.
     """
-    docs = docs.select("doc_id", "text").where("text is not null")
+    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     texts = stored(docs.select("doc_id", F.xxhash64("text").alias("h1"), F.hash("text").alias("h2"), n_words.alias("n")), "text-hashes")
     firsts = texts.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
