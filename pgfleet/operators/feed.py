@@ -250,12 +250,15 @@ def replica_lag(tables: FleetTables) -> DataFrame:
     )
 
 
-def activity_feed(tables: FleetTables, families: Iterable[str] = FAMILIES, include_replicas: bool = True, dba_marker: str = DBA_MARKER) -> DataFrame:
-    """The full feed: 46 + N rows per primary snapshot with N streaming replicas, 45 per standby."""
+def activity_feed(tables: FleetTables, families: Iterable[str] = FAMILIES, include_replicas: bool = True, dba_marker: str = DBA_MARKER, ordered: bool = False) -> DataFrame:
+    """The full feed: 46 + N rows per primary snapshot with N streaming replicas, 45 per standby.
+
+    With ``ordered`` the rows are sorted by snapshot and metric name.
+    """
     rows = fixed_metric_rows(tables, families, dba_marker)
     if include_replicas:
         rows = rows.unionByName(replica_lag(tables))
-    return rows
+    return rows.orderBy(*K, "stat_name") if ordered else rows
 
 
 def metric_feed_wide(tables: FleetTables, dba_marker: str = DBA_MARKER) -> DataFrame:

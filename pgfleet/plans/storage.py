@@ -6,8 +6,9 @@ folder (``spark.checkpoint.dir``) and returns the stored table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import utc_day
 from pgfleet.operators import feed
@@ -15,7 +16,7 @@ from pgfleet.sources import history as H
 from pgfleet.sources import ingest as I
 from pgfleet.sources import registry as R
 from pgfleet.sources.storage import run_folder
-from pgfleet.sources.tables import FleetTables
+from pgfleet.sources.tables import FleetTables, Period
 
 # Groups of user metrics run by ``custom_metric_feed`` when none is named.
 DEFAULT_METRIC_GROUPS = ("app", "table_size", "replication", "disk")
@@ -91,8 +92,7 @@ def write_metric_history(spark: SparkSession, base: str, rewrite_day: str = "202
     t = FleetTables(spark, base)
     path = run_folder(spark, "feed_history")
     H.write_feed_history(feed.activity_feed(t), path)
-    day_states = t.snapshots().filter(utc_day("snapshot_ts") == F.lit(rewrite_day).cast("date"))
-    again = FleetTables(spark, base, frames={"instance_state": day_states})
+    again = FleetTables(spark, Period.day(base, dt.date.fromisoformat(rewrite_day)))
     H.write_feed_history(feed.activity_feed(again), path)
     return H.read_feed_history(spark, path)
 
@@ -113,7 +113,7 @@ def statement_current(spark: SparkSession, base: str, newest_first: bool = True)
     current = None
     days = _days(stmts)
     for i, day in enumerate(reversed(days) if newest_first else days):
-        batch = stmts.filter(utc_day("snapshot_ts") == F.lit(day))
+        batch = FleetTables(spark, Period.day(base, day)).raw("statements")
         merged = H.merge_statement_current(current, batch)
         merged.write.mode("overwrite").parquet(f"{folder}/v{i:05d}")
         current = spark.read.parquet(f"{folder}/v{i:05d}")
@@ -127,7 +127,7 @@ def settings_history(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "settings_history")
     hist = None
     for i, day in enumerate(_days(settings)):
-        batch = settings.filter(utc_day("snapshot_ts") == F.lit(day))
+        batch = FleetTables(spark, Period.day(base, day)).raw("settings")
         merged = H.merge_settings_history(hist, batch)
         merged.write.mode("overwrite").parquet(f"{folder}/v{i:05d}")
         hist = spark.read.parquet(f"{folder}/v{i:05d}")
@@ -140,7 +140,7 @@ def catalog_history(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "catalog_history")
     hist, merged_dumps = None, None
     for i, day in enumerate(_days(dumps)):
-        batch = dumps.filter(utc_day("snapshot_ts") == F.lit(day))
+        batch = FleetTables(spark, Period.day(base, day)).raw("db_catalog")
         new_hist, new_dumps = H.merge_catalog_history(hist, merged_dumps, batch)
         new_hist.write.mode("overwrite").parquet(f"{folder}/v{i:05d}/history")
         new_dumps.write.mode("overwrite").parquet(f"{folder}/v{i:05d}/dumps")

@@ -17,17 +17,59 @@ lands in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pgfleet.functions.expressions import utc_day
 from pgfleet.schemas import IDENTITY, K, TABLES
 
+DATE_COL = "snapshot_date"  # by which ingestion partitions its tables
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one table (a Parquet file or folder) with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+
+def utc(moment: dt.datetime) -> dt.datetime:
+    return moment.replace(tzinfo=dt.timezone.utc) if moment.tzinfo is None else moment
+
+
+@dataclass(frozen=True)
+class Period:
+    """A folder of snapshot tables, cut down to snapshots from ``start`` to before ``end``.
+
+    Every job takes one in place of the folder.  Moments without a time zone
+    are UTC.
+    """
+
+    folder: str
+    start: dt.datetime
+    end: dt.datetime
+
+    @classmethod
+    def day(cls, base: str | Period, day: dt.date) -> Period:
+        """One UTC day of a folder, or what a period holds of it."""
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        if isinstance(base, Period):
+            return cls(base.folder, max(start, utc(base.start)), min(end, utc(base.end)))
+        return cls(base, start, end)
+
+    def rows(self, table: DataFrame) -> DataFrame:
+        """The table's rows of this period; a range that reaches the scan, and whole date partitions if it has them."""
+        start, end = F.lit(utc(self.start)), F.lit(utc(self.end))
+        if DATE_COL in table.columns:
+            table = table.where(F.col(DATE_COL).between(utc_day(start), utc_day(end)))
+        return table.where((F.col("snapshot_ts") >= start) & (F.col("snapshot_ts") < end))
+
+
+def read_table(spark: SparkSession, path: str, name: str, period: Period | None = None) -> DataFrame:
+    """Read one table (a Parquet file or folder) with its declared schema, all of it or one period."""
+    table = spark.read.schema(TABLES[name]).parquet(path)
+    columns = [c for c in table.columns if c != DATE_COL]
+    if period and "snapshot_ts" in columns:
+        table = period.rows(table)
+    return table.select(*columns)
 
 
 def unify_session_layout(sessions: DataFrame) -> DataFrame:
@@ -72,12 +114,15 @@ class FleetTables:
 
     ``base`` is a folder holding ``<table>.parquet`` for each table.  Ready
     DataFrames can be supplied through ``frames`` instead (for streams, tests
-    or other sources); they take precedence over files.
+    or other sources); they take precedence over files.  With a ``Period`` as
+    ``base``, only its snapshots are read.
     """
 
-    def __init__(self, spark: SparkSession, base: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base: str | Period | None = None, frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
-        self.base = base.rstrip("/") if base else None
+        self.period = base if isinstance(base, Period) else None
+        folder = base.folder if isinstance(base, Period) else base
+        self.base = folder.rstrip("/") if folder else None
         self.frames = dict(frames or {})
         self._cache: dict[tuple[str, str], DataFrame] = {}
 
@@ -87,7 +132,7 @@ class FleetTables:
         A reader lists its files once.  Long-running streams take fresh ones
         for every micro-batch, to see what was delivered since.
         """
-        return FleetTables(self.spark, self.base, self.frames)
+        return FleetTables(self.spark, self.period or self.base, self.frames)
 
     def path(self, name: str) -> str:
         if self.base is None:
@@ -99,7 +144,7 @@ class FleetTables:
             return self.frames[name]
         key = ("raw", name)
         if key not in self._cache:
-            self._cache[key] = read_table(self.spark, self.path(name), name)
+            self._cache[key] = read_table(self.spark, self.path(name), name, self.period)
         return self._cache[key]
 
     def clean(self, name: str) -> DataFrame:
