@@ -202,9 +202,10 @@ def repeated_passages(docs: DataFrame, least: int = 40) -> DataFrame:
     One row per document and passage: doc_id, start_word and end_word (words
     are parted by white space and count from 0; the end is exclusive), n_words,
     other_ids (documents that hold it, the first holder among them), equal (the
-    largest equal share of words) and kept, true where no document with a
-    smaller id was found to hold it.  Equal texts are one long passage.  Texts
-    that are null, too short or without doc_id have none.  doc_id should be
+    largest equal share of words) and kept, false where documents with smaller
+    ids hold all of it.  A kept passage can contain one that is not kept: what
+    those rows leave of a text has every passage once.  Equal texts are one long
+    passage.  Texts that are null, too short or without doc_id have none.  doc_id should be
     unique; other columns are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
@@ -223,16 +224,17 @@ def repeated_passages(docs: DataFrame, least: int = 40) -> DataFrame:
 
     whole = copies.select(F.col("first").alias("a"), F.lit(0).alias("a0"), F.col("n").alias("a1"), F.col("doc_id").alias("b"), F.lit(0).alias("b0"), F.col("n").alias("b1"), F.lit(1.0).alias("equal"))
     pieces = pieces.unionByName(whole)
-    later = pieces.select(F.col("b").alias("doc_id"), F.col("b0").alias("start"), F.col("b1").alias("end"), F.col("a").alias("other"), "equal")
+    later = pieces.select(F.col("b").alias("doc_id"), F.col("b0").alias("start"), F.col("b1").alias("end"), F.col("a").alias("other"), "equal", F.lit(False).alias("kept"))
     earlier = pieces.groupBy(F.col("a").alias("doc_id"), F.col("a0").alias("start"), F.col("a1").alias("end")).agg(F.min("b").alias("other"), F.max("equal").alias("equal"))
+    earlier = earlier.withColumn("kept", F.lit(True))
     spans = later.unionByName(earlier.select(*later.columns))
-    # Pieces that touch or overlap are one passage, whoever else holds each of them.
-    order = Window.partitionBy("doc_id").orderBy("start", "end", "other")
+    # Pieces that touch or overlap are one passage if an earlier document holds all of them or none.
+    order = Window.partitionBy("doc_id", "kept").orderBy("start", "end", "other")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.coalesce((F.col("start") > reach + 2).cast("int"), F.lit(1))
     islands = spans.withColumn("fresh", fresh).withColumn("island", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = islands.groupBy("doc_id", "island").agg(
+    merged = islands.groupBy("doc_id", "kept", "island").agg(
         F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.array_sort(F.collect_set("other")).alias("other_ids"), F.max("equal").alias("equal")
     )
     merged = merged.withColumn("n_words", F.col("end_word") - F.col("start_word")).where(F.col("n_words") >= least)
-    return merged.select("doc_id", "start_word", "end_word", "n_words", "other_ids", "equal", (F.element_at("other_ids", 1) > F.col("doc_id")).alias("kept"))
+    return merged.select("doc_id", "start_word", "end_word", "n_words", "other_ids", "equal", "kept")

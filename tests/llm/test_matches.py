@@ -102,6 +102,26 @@ def test_shared_passages_are_found(spark, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def words_of(r, n):
+    """Made-up words."""
+    return [f"w{x}" for x in r.integers(0, 10_000_000, n)]
+
+
+def passages_of(spark, texts):
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    return {(x["doc_id"], x["kept"]): x for x in found}
+
+
+def test_every_passage_keeps_one_copy(spark):
+    """One text repeats an earlier one and goes on with words that a later one repeats."""
+    r = np.random.default_rng(5)
+    first, middle, last = words_of(r, 150), words_of(r, 250), words_of(r, 200)
+    middle[:50] = first[60:110]
+    last[:150] = middle[50:200]
+    found = passages_of(spark, [first, middle, last])
+    assert {k: (x["start_word"], x["end_word"]) for k, x in found.items()} == {(0, True): (60, 110), (1, False): (0, 50), (1, True): (50, 200), (2, False): (0, 150)}
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(2)
     vectors = r.normal(size=(1500, 16))
