@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pgfleet.llm.shingles import SPACES, grams, slices, word_hashes
 from pgfleet.llm.tables import small, stored
 
-SEED = 6  # words in a seed
-SPREAD = 12  # of so many seeds in a row, the one with the smallest hash is kept
+SEED = 5  # words in a seed
+SPREAD = 4  # of so many seeds in a row, the one with the smallest hash is kept
 GAP_COST = 0.02  # per word between two seeds, where a seed is worth 1
 WIDEST = 40  # words between two seeds of one passage
 MARGIN = 64  # words beyond a chain's ends that may belong to its passage
@@ -84,7 +84,7 @@ def chain(a: np.ndarray, b: np.ndarray) -> list[list[int]]:
             used[i] = True
             line.append(i)
             i = before[i]
-        if len(line) > 1:
+        if line:
             out.append(line[::-1])
     return out
 
@@ -106,7 +106,7 @@ def chains(anchors: DataFrame) -> DataFrame:
             last = len(starts) if batch is None else len(starts) - 1
             rows: dict[str, list] = {"a": [], "b": [], "at_a": [], "at_b": []}
             for s, e in zip(starts[:last], ends[:last], strict=True):
-                for line in chain(at_a[s:e], at_b[s:e]) if e - s > 1 else []:
+                for line in chain(at_a[s:e], at_b[s:e]):
                     rows["a"].append(a[s])
                     rows["b"].append(b[s])
                     rows["at_a"].append(at_a[s:e][line])

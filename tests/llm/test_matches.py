@@ -122,6 +122,20 @@ def test_every_passage_keeps_one_copy(spark):
     assert {k: (x["start_word"], x["end_word"]) for k, x in found.items()} == {(0, True): (60, 110), (1, False): (0, 50), (1, True): (50, 200), (2, False): (0, 150)}
 
 
+@pytest.mark.parametrize(("changed", "least"), [(0.1, 1.0), (0.15, 0.95), (0.2, 0.85), (0.25, 0.7)])
+def test_changed_passages_are_found(spark, changed, least):
+    """Passages of 60 words with some of them replaced, up to the share that may differ."""
+    r = np.random.default_rng(6)
+    texts = [words_of(r, 200) for _ in range(120)]
+    for i in range(60):
+        passage = np.array(texts[i][70:130], object)
+        passage[r.permutation(60)[: round(60 * changed)]] = "changed"
+        texts[60 + i][40:100] = passage.tolist()
+    found = passages_of(spark, texts)
+    hits = [i for i in range(60) if (60 + i, False) in found and i in found[60 + i, False]["other_ids"]]
+    assert len(hits) >= least * 60
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(2)
     vectors = r.normal(size=(1500, 16))
