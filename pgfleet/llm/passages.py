@@ -3,7 +3,9 @@
 Short runs of words that several documents share are seeds.  Each document is
 compared with the first holder of its seeds: a Fenwick tree chains seeds that
 keep their order in both texts, at a cost for gaps, and aligning the words
-along a chain gives the passage's bounds and how much of it is equal.
+along a chain gives the passage's bounds and how much of it is equal.  Where
+the seeds of a passage each occur earlier in another text, longer and longer
+runs of them lead to the documents that share the passage itself.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pgfleet.llm.tables import small, stored
 
 SEED = 5  # words in a seed
 SPREAD = 4  # of so many seeds in a row, the one with the smallest hash is kept
+RUN = 8  # seeds in the shortest run that is looked up; 40 equal words hold as many
 GAP_COST = 0.02  # per word between two seeds, where a seed is worth 1
 WIDEST = 40  # words between two seeds of one passage
 MARGIN = 64  # words beyond a chain's ends that may belong to its passage
@@ -28,7 +31,7 @@ EQUAL = 0.75  # of a piece's words
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """Kept seeds of every text: seed, doc_id and the word place."""
+    """Kept seeds of every text: key, doc_id and the word place."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,9 +46,37 @@ def seeds(docs: DataFrame) -> DataFrame:
                 at = np.unique((low + np.arange(len(low)))[inside])
                 ids = part.column("doc_id").to_numpy()[owner[at]]
                 place = at - (ends - counts)[owner[at]]
-                yield pa.RecordBatch.from_pydict({"seed": pa.array(found[at].view(np.int64)), "doc_id": pa.array(ids), "place": pa.array(place.astype(np.int32))})
+                yield pa.RecordBatch.from_pydict({"key": pa.array(found[at].view(np.int64)), "doc_id": pa.array(ids), "place": pa.array(place.astype(np.int32))})
 
-    return docs.select("doc_id", "text").mapInArrow(pick, "seed long, doc_id long, place int")
+    return docs.select("doc_id", "text").mapInArrow(pick, "key long, doc_id long, place int")
+
+
+def with_holders(runs: DataFrame) -> DataFrame:
+    """The runs (key, doc_id, place) that several documents share, each with its first holder (doc_id, place)."""
+    holder = F.min(F.struct("doc_id", "place")).alias("holder")
+    shared = runs.groupBy("key").agg(holder, F.max("doc_id").alias("last")).where("holder.doc_id < last").drop("last")
+    return runs.join(shared, "key")
+
+
+def anchors(runs: DataFrame) -> DataFrame:
+    """Places pa and pb where a run's first holder a and another document b have it."""
+    names = {"a": "holder.doc_id", "b": "doc_id", "pa": "holder.place", "pb": "place"}
+    return runs.where("doc_id != holder.doc_id").select(*[F.col(c).alias(n) for n, c in names.items()])
+
+
+def lengthened(runs: DataFrame, size: int) -> DataFrame:
+    """Runs of twice ``size`` seeds from all runs of ``size`` seeds."""
+    order = Window.partitionBy("doc_id").orderBy("place")
+    both = runs.withColumn("next", F.lead("key", size).over(order)).withColumn("end", F.lead("end", size).over(order))
+    return both.where("end is not null").select(F.xxhash64("key", "next").alias("key"), "doc_id", "place", "end")
+
+
+def uncovered(runs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The runs that lie in no piece found to repeat an earlier document."""
+    found = pieces.select(F.col("b").alias("doc_id"), F.col("b0").alias("place"), F.col("b1").alias("reach"))
+    order = Window.partitionBy("doc_id").orderBy("place", F.col("reach").isNull())
+    both = runs.unionByName(found, allowMissingColumns=True).withColumn("covered", F.max("reach").over(order))
+    return both.where("reach is null and (covered is null or covered < end)").select(runs.columns)
 
 
 def chain(a: np.ndarray, b: np.ndarray) -> list[list[int]]:
@@ -216,11 +247,18 @@ def repeated_passages(docs: DataFrame, least: int = 40) -> DataFrame:
     single = docs.join(small(copies.select("doc_id")), "doc_id", "left_anti")
 
     kept = stored(seeds(single), "seeds")
-    holder = F.min(F.struct("doc_id", "place")).alias("holder")
-    shared = kept.groupBy("seed").agg(holder, F.max("doc_id").alias("last")).where("holder.doc_id < last").drop("last")
-    anchors = kept.join(shared, "seed").where("doc_id != holder.doc_id")
-    anchors = anchors.select(F.col("holder.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("holder.place").alias("pa"), F.col("place").alias("pb"))
-    pieces = stored(aligned(docs, stored(chains(anchors), "chains")), "pieces")
+    shared = stored(with_holders(kept), "shared-seeds")
+    pieces = stored(aligned(docs, stored(chains(anchors(shared)), "chains")), "pieces")
+    runs, size = shared.select("key", "doc_id", "place", (F.col("place") + SEED).alias("end")), 1
+    while True:
+        while size < RUN:
+            runs, size = lengthened(runs, size), 2 * size
+        runs = stored(runs, "runs")
+        missed = stored(anchors(uncovered(with_holders(runs).where("doc_id != holder.doc_id"), pieces)), "missed-runs")
+        if missed.isEmpty():
+            break
+        pieces = pieces.unionByName(stored(aligned(docs, stored(chains(missed), "chains")), "pieces"))
+        runs, size = lengthened(runs, size), 2 * size
 
     whole = copies.select(F.col("first").alias("a"), F.lit(0).alias("a0"), F.col("n").alias("a1"), F.col("doc_id").alias("b"), F.lit(0).alias("b0"), F.col("n").alias("b1"), F.lit(1.0).alias("equal"))
     pieces = pieces.unionByName(whole)

@@ -136,6 +136,18 @@ def test_changed_passages_are_found(spark, changed, least):
     assert len(hits) >= least * 60
 
 
+def test_passage_of_phrases_known_from_elsewhere(spark):
+    """Every few words of a passage occur in another earlier text, and only two texts share all of it."""
+    r = np.random.default_rng(7)
+    passage = words_of(r, 80)
+    texts = [words_of(r, 30) + passage[i : i + 15] + words_of(r, 30) for i in range(66) for _ in range(4)]
+    texts += [words_of(r, 50) + passage + words_of(r, 50) for _ in range(2)]
+    found = passages_of(spark, texts)
+    last = len(texts) - 1
+    assert set(found) == {(last - 1, True), (last, False)}
+    assert (found[last, False]["start_word"], found[last, False]["end_word"]) == (50, 130)
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(2)
     vectors = r.normal(size=(1500, 16))
