@@ -75,12 +75,13 @@ def vectors(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarr
 def learn_prototypes(labelled: DataFrame, rows: int = 20_000) -> dict[str, np.ndarray]:
     """A prototype per language from rows with text and a non-null lang.
 
-    About ``rows`` of them are used, chosen by a hash of doc_id: enough to
-    settle the sums, at a cost that does not grow with the corpus.
+    About ``rows`` of each language are used, chosen by a hash of doc_id, and
+    all of a language with fewer: enough to settle the sums, at a cost that does
+    not grow with the corpus.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = min(1.0, rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -35,6 +35,11 @@ def test_languages_of_held_out_texts(docs, rows, empty):
     assert learn_prototypes(empty) == {} and identify_languages(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the river and the hills", "en") for i in range(3000)] + [(i, "το ποτάμι και οι λόφοι", "el") for i in range(3000, 3003)]
+    assert set(learn_prototypes(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=30)) == {"el", "en"}
+
+
 def test_shards_are_level_and_gapless(docs, rows, empty):
     slots, sizes, groups = defaultdict(list), defaultdict(int), defaultdict(set)
     for r in shard(docs.where("length(text) < 5000 or text is null"), 4).collect():
