@@ -6,7 +6,7 @@ keeps, with the same columns; the last one returns the index of the token file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pgfleet.llm import decontamination, languages, mixing, near_duplicates, token_file
@@ -18,6 +18,11 @@ from pgfleet.sources.storage import run_folder
 LONG_TEXT, LOWEST_COSINE = 100, 0.1
 
 
+def row_key() -> Column:
+    """A number for each doc_id and text, either of which can be null."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts in none of the languages that ``lang`` names."""
     found = languages.identify_languages(docs, languages.learn_prototypes(docs))
@@ -28,9 +33,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates, and one row per doc_id and text."""
     copies = stored(near_duplicates.link_near_duplicates(docs).where("not kept").select("doc_id"), "near-copies")
-    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(small(copies), "doc_id", "left_anti").withColumn("row_key", row_key())
+    repeated = small(stored(left.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-rows"))
+    once = left.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.min(F.struct(docs.columns)).alias("row")).select("row.*")
+    return left.join(repeated, "row_key", "left_anti").select(docs.columns).unionByName(once)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +52,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Repeat or leave out documents so that sources come near their target shares.
 
     The one document per source that the mix takes in part goes in whole if at
-    least half of it is taken.
+    least half of it is taken.  No two rows may share both doc_id and text.
     """
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = stored(mixing.mix(docs).where("taken > 0").select("doc_id", times.alias("times")), "repetitions")
-    repeated = docs.join(small(taken.where("times > 0")), "doc_id")
+    mix = mixing.mix(docs.withColumn("doc_id", row_key()))
+    taken = stored(mix.where("taken > 0").select(F.col("doc_id").alias("row_key"), times.alias("times")), "repetitions")
+    repeated = docs.withColumn("row_key", row_key()).join(small(taken.where("times > 0")), "row_key")
     return repeated.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
