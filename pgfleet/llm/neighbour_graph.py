@@ -3,7 +3,8 @@
 Neighbours of neighbours are likely to be neighbours: every round joins each
 vector's neighbours, forward and backward, compares them with each other, and
 keeps the nearest found.  A query then walks the graph greedily.  Graph and
-walk use 8-bit copies of the vectors; results carry exact distances.
+walk use 8-bit copies of the vectors, each with a scale of its own, so that one
+large vector does not blur the others; results carry exact distances.
 """
 
 from __future__ import annotations
@@ -30,9 +31,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def squared(codes: np.ndarray) -> np.ndarray:
+def squared(x: np.ndarray) -> np.ndarray:
     """Squared distances of all rows to each other; a row to itself is infinitely far."""
-    x = codes.astype(np.float32)
     norm = (x * x).sum(axis=1)
     d = norm[:, None] + norm[None, :] - 2 * (x @ x.T)
     np.fill_diagonal(d, np.inf)
@@ -46,8 +46,19 @@ def pair_batch(a: np.ndarray, b: np.ndarray, d: np.ndarray) -> pa.RecordBatch:
 PAIRS = "node long, nbr long, d float"
 
 
+def encoded(vector: np.ndarray) -> bytes:
+    """The vector's scale as a 32-bit float, then its components in 8 bits each."""
+    scale = np.float32(np.clip(np.abs(vector).max() / 127, 1e-15, 1e15))
+    return scale.tobytes() + np.clip(np.round(vector / scale), -127, 127).astype(np.int8).tobytes()
+
+
+def decoded(codes: bytes, dims: int) -> np.ndarray:
+    parts = np.frombuffer(codes, np.uint8).reshape(-1, 4 + dims)
+    return parts[:, 4:].view(np.int8) * parts[:, :4].copy().view(np.float32)
+
+
 def code_matrix(codes: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1)
+    return decoded(b"".join(codes.to_pylist()), len(codes[0].as_py()) - 4)
 
 
 def first_graph(nodes: DataFrame, dims: int, seed: int) -> DataFrame:
@@ -56,7 +67,7 @@ def first_graph(nodes: DataFrame, dims: int, seed: int) -> DataFrame:
 
     def side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signs = code_matrix(batch.column("code")).astype(np.float32) @ planes > 0 if batch.num_rows else np.zeros((0, 16), bool)
+            signs = code_matrix(batch.column("code")) @ planes > 0 if batch.num_rows else np.zeros((0, 16), bool)
             yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "code": batch.column("code"), "side": pa.array(signs @ (1 << np.arange(16)), pa.int64())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,29 +120,29 @@ def build_graph(nodes: DataFrame, dims: int, settled: float = 0.03) -> DataFrame
 
 
 def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query, node) for the ``BEAM`` nearest nodes a greedy walk finds for queries (query, code, start).
+    """(query, node) for the ``BEAM`` nearest nodes a greedy walk finds for queries (query, v, start).
 
     A walk follows the nearest nodes it has not followed yet, and ends when it
     has followed all that it holds.
     """
     lists = graph.join(nodes.select(F.col("node").alias("nbr"), "code"), "nbr").groupBy("node")
     lists = stored(lists.agg(F.collect_list("nbr").alias("nbrs"), F.array_join(F.collect_list(F.hex("code")), "").alias("codes")), "neighbour-lists")
-    held = "query long, code binary, ids array<long>, ds array<float>, followed array<boolean>"
+    held = "query long, v array<float>, ids array<long>, ds array<float>, followed array<boolean>"
 
     def follow(rows: pd.DataFrame) -> pd.DataFrame:
         one = rows.iloc[0]
-        at = np.frombuffer(one["code"], np.int8).astype(np.float32)
+        at = np.array(one["v"], np.float32)
         lists = rows[rows["nbrs"].notna()]
         ids = np.concatenate([np.array(one["ids"], np.int64), *lists["nbrs"]]).astype(np.int64)
-        codes = np.frombuffer(bytes.fromhex("".join(lists["codes"])), np.int8).reshape(-1, len(at)).astype(np.float32)
+        codes = decoded(bytes.fromhex("".join(lists["codes"])), len(at))
         ds = np.concatenate([np.array(one["ds"], np.float32), ((codes - at) ** 2).sum(axis=1)])
         done = np.concatenate([np.array(one["followed"], bool), np.zeros(len(codes), bool)]) | np.isin(ids, rows["node"].dropna())
         ids, first = np.unique(ids, return_index=True)
         best = np.argsort(ds[first], kind="stable")[:BEAM]
         first = first[best]
-        return pd.DataFrame({"query": [one["query"]], "code": [one["code"]], "ids": [ids[best]], "ds": [ds[first]], "followed": [done[first]]})
+        return pd.DataFrame({"query": [one["query"]], "v": [one["v"]], "ids": [ids[best]], "ds": [ds[first]], "followed": [done[first]]})
 
-    state = queries.select("query", "code", F.array("start").alias("ids"), F.array(F.lit(0.0).cast("float")).alias("ds"), F.array(F.lit(False)).alias("followed"))
+    state = queries.select("query", "v", F.array("start").alias("ids"), F.array(F.lit(0.0).cast("float")).alias("ds"), F.array(F.lit(False)).alias("followed"))
     state, ended = stored(state, "walks"), []
     while True:
         unfollowed = F.filter(F.arrays_zip("ids", "followed"), lambda x: ~x["followed"])
@@ -160,20 +171,23 @@ def search_neighbours(vectors: DataFrame, every: int, k: int = 10) -> DataFrame:
     good = vectors.where(usable(F.col("embedding"))).select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
     good = stored(good.withColumn("h1", F.xxhash64("v")).withColumn("h2", F.hash("v")), "vectors")
     same = ["h1", "h2"]
-    top = good.agg(F.max(F.array_max(F.transform("v", F.abs))).alias("top"), F.max(F.size("v")).alias("dims")).first()
+    largest = F.array_max(F.transform("v", F.abs))
+    top = good.agg(F.percentile_approx(largest, 0.5).alias("usual"), F.max(F.size("v")).alias("dims")).first()
     firsts = good.groupBy(*same).agg(F.min("vec_id").alias("node"))
     named = stored(good.join(firsts, same).select("vec_id", "node", "v"), "nodes")
-    scale, dims = 127 / (top["top"] or 1.0), top["dims"] or 1
+    unit, dims = top["usual"] or 1.0, top["dims"] or 1
 
     def quantize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [np.resize(np.round(np.array(v) * scale), dims).astype(np.int8).tobytes() for v in batch.column("v").to_pylist()]
+            codes = [encoded(np.resize(np.array(v) / unit, dims)) for v in batch.column("v").to_pylist()]
             yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "code": pa.array(codes, pa.binary())})
 
     nodes = stored(named.where("vec_id = node").select("node", "v").mapInArrow(quantize, "node long, code binary"), "codes")
     graph = build_graph(nodes, dims)
     asked = named.where(F.col("vec_id") % every == 0)
-    queries = asked.select(F.col("vec_id").alias("query"), F.col("node").alias("start")).join(nodes.withColumnRenamed("node", "start"), "start")
+    filled = F.slice(F.flatten(F.array_repeat("v", dims)), 1, dims)  # all vectors as long as the longest
+    exact = F.transform(filled, lambda x: (x / unit).cast("float"))
+    queries = asked.select(F.col("vec_id").alias("query"), F.col("node").alias("start"), exact.alias("v"))
     found = walk(graph, nodes, queries)
 
     # Of equal vectors only the smallest ids can be among the k nearest; parts of a group are ranked first.

@@ -168,3 +168,15 @@ def test_nearest_vectors(spark):
         total += 10
     assert hits >= 0.9 * total
     assert search_neighbours(frame.limit(0), every=10).count() == 0
+
+
+def test_nearest_vectors_beside_a_large_one(spark):
+    r = np.random.default_rng(3)
+    vectors = r.normal(size=(3000, 16)) / 10
+    vectors[5, 3] = 100
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict[int, set] = {}
+    for x in search_neighbours(frame, every=50).collect():
+        got.setdefault(x["query_id"], set()).add(x["vec_id"])
+    hits = [len(got[q] & set(np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11])) for q in range(0, 3000, 50)]
+    assert sum(hits) >= 0.9 * 10 * len(hits)
