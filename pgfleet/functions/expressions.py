@@ -192,3 +192,18 @@ def inet_sort_key(addr: str | Column) -> Column:
             a.alias("text"),
         ),
     )
+
+
+def query_shape(query: str | Column) -> Column:
+    """A query text without what differs between runs of the same kind of query.
+
+    Quoted strings, numbers and parameters become ``?``, and a list of them one
+    ``?``.  Case (A-Z), the layout of white space and closing semicolons do not
+    matter.  An unclosed string reaches to the end of the text.
+    """
+    s = F.regexp_replace(col(query), r"'[^']*+(?:''[^']*+)*+(?:'|\z)", "?")
+    s = F.regexp_replace(s, r"(?<![A-Za-z0-9_.$])[0-9$][A-Za-z0-9_.$]*+", "?")
+    s = F.translate(s, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    s = F.regexp_replace(s, r"[ \t\n\x0B\f\r]+", " ")
+    s = F.regexp_replace(s, r"\?(?: ?, ?\?)++", "?")
+    return F.rtrim(F.ltrim(s), F.lit(" ;"))

@@ -340,6 +340,35 @@ def latest_dumps(db_catalog: DataFrame) -> DataFrame:
     return db_catalog.groupBy("instance_id", "dbname").agg(F.max("snapshot_ts").alias("snapshot_ts"))
 
 
+def schema_drift(db_catalog: DataFrame) -> DataFrame:
+    """Table columns that differ between the servers holding a database of the same name.
+
+    Only each database's newest dump counts.  ``missing_on`` lists the servers
+    that have the database but not the column.  Columns that are alike
+    everywhere are left out before any list of servers is made.
+    """
+    newest = db_catalog.join(latest_dumps(db_catalog), KD, "left_semi")
+    holders = newest.select("dbname", "instance_id").distinct()
+    shared = holders.groupBy("dbname").agg(F.count(F.lit(1)).alias("servers")).filter(F.col("servers") > F.lit(1))
+    found = db_attributes(newest).filter(
+        (F.col("object_type") == F.lit("table")) & F.col("attribute_name").isNotNull() & F.col("schema_name").isNotNull() & is_user_schema("schema_name")
+    )
+    # As a struct, the names of a column are compared as a whole, NULLs included.
+    column = F.struct("dbname", "schema_name", F.col("object_name").alias("table_name"), F.col("attribute_name").alias("column_name"))
+    found = found.join(shared.select("dbname"), "dbname", "left_semi").select(
+        "instance_id", column.alias("column"), F.struct("attribute_type", "is_not_null").alias("definition")
+    )
+    counts = found.groupBy("column").agg(F.countDistinct("instance_id").alias("servers_with"), F.countDistinct("definition").alias("definitions"))
+    drifted = counts.withColumn("dbname", F.col("column.dbname")).join(shared, "dbname")
+    drifted = drifted.filter((F.col("servers_with") < F.col("servers")) | (F.col("definitions") > F.lit(1)))
+    expected = drifted.filter(F.col("servers_with") < F.col("servers")).select("dbname", "column").join(holders, "dbname")
+    lacking = expected.join(found.select("instance_id", "column"), ["instance_id", "column"], "left_anti")
+    missing = lacking.groupBy("column").agg(F.sort_array(F.collect_list("instance_id")).alias("missing_on"))
+    return drifted.join(missing, "column", "left").select(
+        "column.*", "servers", "servers_with", "definitions", F.coalesce("missing_on", F.array().cast("array<string>")).alias("missing_on")
+    )
+
+
 def table_growth(db_catalog: DataFrame) -> DataFrame:
     """Growth of each table between the first and last dump that contain it."""
     sizes = relation_sizes(db_catalog)

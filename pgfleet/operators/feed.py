@@ -63,6 +63,7 @@ FAMILY_METRICS: dict[str, list[str]] = {
     "response": ["response_time"],
 }
 FIXED_METRICS = [m for f in FAMILIES for m in FAMILY_METRICS[f]]
+FEED_TABLES = ("instance_state", "sessions", "database_stats", "bgwriter", "replica_status")
 
 # The 25 cumulative counters whose successive differences are meaningful:
 # the database sums other than backends_pct, the bgwriter counters and WAL.
@@ -261,6 +262,14 @@ def activity_feed(tables: FleetTables, families: Iterable[str] = FAMILIES, inclu
     return rows.orderBy(*K, "stat_name") if ordered else rows
 
 
+def metric_position(stat_name: str = "stat_name") -> Column:
+    """Place of a metric in the fixed order of the feed: all replicas share the one after the WAL position."""
+    at = FIXED_METRICS.index(WAL_METRIC) + 1
+    places = FIXED_METRICS[:at] + [REPLICA_PREFIX] + FIXED_METRICS[at:]
+    found = F.array_position(F.array(*map(F.lit, places)), F.col(stat_name))
+    return F.when(found > F.lit(0), found).otherwise(F.lit(at + 1)).cast("int")
+
+
 def metric_feed_wide(tables: FleetTables, dba_marker: str = DBA_MARKER) -> DataFrame:
     """One row per complete snapshot with every fixed metric as a column and the replica count."""
     wide = feed_wide(tables, FAMILIES, dba_marker)

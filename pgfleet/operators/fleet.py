@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pgfleet.functions.expressions import seconds_between
-from pgfleet.operators.series import number_in_order, previous_points
+from pgfleet.operators.series import as_of, number_in_order, previous_points, running_max
 from pgfleet.operators.sessions import replica_name
 from pgfleet.schemas import K
 
@@ -50,14 +50,19 @@ def connection_saturation(backends_pct: DataFrame, snapshots: DataFrame, thresho
     ).drop("_run")
 
 
+def largest_lags(lag_rows: DataFrame) -> DataFrame:
+    """(K, replica, lag): the largest known lag of each replica name per primary snapshot."""
+    lag = lag_rows.filter(F.col("stat_value").isNotNull()).withColumn("replica", replica_name())
+    return lag.groupBy(*K, "replica").agg(F.max("stat_value").alias("lag"))
+
+
 def replication_lag_alerts(lag_rows: DataFrame, primary_snapshots: DataFrame, threshold: int = LAG_ALERT_BYTES) -> DataFrame:
     """Episodes in which a streaming replica stayed at least ``threshold`` bytes behind.
 
     The largest lag of a replica name per primary snapshot is compared with
     the threshold; consecutive primary snapshots of the server form a run.
     """
-    lag = lag_rows.filter(F.col("stat_value").isNotNull()).withColumn("replica", replica_name())
-    per_snap = lag.groupBy(*K, "replica").agg(F.max("stat_value").alias("lag"))
+    per_snap = largest_lags(lag_rows)
     seq = number_snapshots(primary_snapshots)
     hot = per_snap.filter(F.col("lag") >= F.lit(threshold)).join(seq, K)
     r = runs(hot, ["instance_id", "replica"])
@@ -69,6 +74,53 @@ def replication_lag_alerts(lag_rows: DataFrame, primary_snapshots: DataFrame, th
     ).drop("_run")
 
 
+def replica_catchup_time(alerts: DataFrame, lag_rows: DataFrame, threshold: int = LAG_ALERT_BYTES) -> DataFrame:
+    """When each replica of a lag alert was first seen below ``threshold`` again, and how long that took.
+
+    A snapshot without a known lag is no recovery.  An alert that never ends
+    keeps its row.
+    """
+    low = largest_lags(lag_rows).filter(F.col("lag") < F.lit(threshold))
+    low = low.select("instance_id", "replica", F.col("snapshot_ts").alias("end_ts"), F.col("snapshot_ts").alias("recovered_ts"))
+    found = as_of(alerts.select("instance_id", "replica", "start_ts", "end_ts"), low, ["instance_id", "replica"], "end_ts", "_low", after=True)
+    found = found.withColumn("recovered_ts", F.col("_low.recovered_ts"))
+    return found.select("instance_id", "replica", "start_ts", "recovered_ts", seconds_between("start_ts", "recovered_ts").alias("catchup_s"))
+
+
+def replication_topology(standbys: DataFrame, lag_rows: DataFrame) -> DataFrame:
+    """The primary that each standby follows at each of its snapshots, and its lag from both ends.
+
+    ``standbys`` holds (K, ms_lag) of standby snapshots.  A standby follows
+    the primary that listed it last, up to the standby's own snapshot; of
+    two at the same time, the one with the smaller name.  A standby that no
+    primary has listed yet keeps its row.
+    """
+    listed = lag_rows.select(replica_name().alias("_standby"), "snapshot_ts", F.col("instance_id").alias("primary_id"), "stat_value")
+    listed = listed.join(standbys.select(F.col("instance_id").alias("_standby")).distinct(), "_standby", "left_semi")
+    listed = listed.groupBy("_standby", "snapshot_ts", "primary_id").agg(F.max("stat_value").alias("byte_lag"))
+    first = F.min(F.struct("primary_id", "byte_lag")).alias("_first")
+    listed = listed.groupBy("_standby", "snapshot_ts").agg(first).select(
+        F.col("_standby").alias("instance_id"), "snapshot_ts", "_first.*", F.col("snapshot_ts").alias("primary_ts")
+    )
+    found = as_of(standbys, listed, ["instance_id"], "snapshot_ts", "_primary")
+    return found.select(*K, "_primary.primary_id", "_primary.primary_ts", "_primary.byte_lag", "ms_lag")
+
+
+def incidents(alerts: DataFrame) -> DataFrame:
+    """Largest sets of alerts of a server that overlap in time, directly or through others.
+
+    ``alerts`` holds one row per alert: ``instance_id``, ``kind``,
+    ``start_ts`` and ``end_ts``, both ends included.  An alert opens an
+    incident if it starts after all alerts before it have ended.
+    """
+    a = running_max(alerts, ["instance_id"], "start_ts", F.col("end_ts"), "_until", earlier_only=True)
+    opens = F.col("_until").isNull() | (F.col("start_ts") > F.col("_until"))
+    a = running_max(a, ["instance_id"], "start_ts", F.when(opens, F.col("start_ts")), "_incident")
+    return a.groupBy("instance_id", F.col("_incident").alias("start_ts")).agg(
+        F.max("end_ts").alias("end_ts"), F.count(F.lit(1)).alias("alerts"), F.sort_array(F.collect_set("kind")).alias("kinds")
+    )
+
+
 def snapshot_gaps(snapshots: DataFrame, factor: float = 1.5) -> DataFrame:
     """Intervals between consecutive snapshots longer than ``factor`` times the server's median.
 

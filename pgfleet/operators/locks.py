@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pgfleet.functions.expressions import age_us, ms_truncated
+from pgfleet.functions.expressions import age_us, ms_truncated, utc_day
 from pgfleet.operators.series import number_in_order
 from pgfleet.schemas import K
 from pgfleet.sources.storage import cut_lineage
@@ -71,7 +71,7 @@ def blocked_queries(locks: DataFrame, sessions: DataFrame, ordered: bool = False
 
 
 def transitive_reach(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """All (K, src, dst) with dst reachable from src along one or more edges.
+    """All (K, src, dst, steps) with dst reachable from src along one or more edges, ``steps`` being the fewest.
 
     Semi-naive evaluation: each round joins only the pairs found in the
     previous round with the edge list and keeps the pairs not seen before,
@@ -81,7 +81,7 @@ def transitive_reach(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     e = edges.select(*K, "src", "dst").distinct()
     step = e.select(*K, F.col("src").alias("mid"), F.col("dst").alias("next"))
-    reach = e
+    reach = e.withColumn("steps", F.lit(1))
     frontier = e
     for i in count():
         found = (
@@ -94,24 +94,26 @@ def transitive_reach(spark: SparkSession, edges: DataFrame) -> DataFrame:
         found = cut_lineage(spark, found)
         if found.isEmpty():
             break
-        reach = reach.unionByName(found)
+        reach = reach.unionByName(found.withColumn("steps", F.lit(i + 2)))
         if i % 3 == 2:
             reach = cut_lineage(spark, reach)
         frontier = found
     return reach
 
 
-def blocking_chain_roots(spark: SparkSession, locks: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Follow lock waits transitively to the sessions at the roots of each chain.
+def follow_waits(spark: SparkSession, locks: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Follow lock waits from lock object to lock object.
 
-    A session depends on every other session that holds or awaits a lock it
-    waits for, as in ``blocked_queries``.  One row per session that depends on
-    another: how many others it depends on in the end, the roots among them
-    (which depend on nobody), and whether it depends on itself.
+    Returns three tables:
 
-    The chains are followed from lock object to lock object, and sessions that
-    wait for the same objects share one result, so n sessions waiting for one
-    lock cost n rows and not the n * n pairs between them.
+    * the sessions (``members``) of each lock object that someone waits for
+      and several sessions hold or await;
+    * the waiting sessions with the set of locks they await (``waiters``);
+    * the locks reached from each such set, and over how many other locks
+      (``reached``, with ``steps``).
+
+    Sessions that wait for the same objects share one result, so n sessions
+    waiting for one lock cost n rows and not the n * n pairs between them.
     """
     lock = F.struct("locktype", *LOCK_IDENTITY).alias("lock")
     known = locks.filter(F.col("pid").isNotNull() & F.col("locktype").isNotNull()).join(sessions.select(*K, "pid"), K + ["pid"], "left_semi")
@@ -123,12 +125,38 @@ def blocking_chain_roots(spark: SparkSession, locks: DataFrame, sessions: DataFr
 
     steps = members.select(*K, "pid", F.col("lock").alias("src")).join(waits.withColumnRenamed("lock", "dst"), K + ["pid"])
     reach = transitive_reach(spark, steps.filter(F.col("src") != F.col("dst")))
-    itself = contested.select(*K, F.col("lock").alias("src"), F.col("lock").alias("dst"))
+    itself = contested.select(*K, F.col("lock").alias("src"), F.col("lock").alias("dst"), F.lit(0).alias("steps"))
     waiters = waits.groupBy(*K, "pid").agg(F.sort_array(F.collect_set("lock")).alias("awaited"))
     starts = waiters.select(*K, "awaited").distinct().select("*", F.explode("awaited").alias("src"))
-    reached = starts.join(reach.unionByName(itself), K + ["src"]).select(*K, "awaited", F.col("dst").alias("lock")).distinct()
-    reached = cut_lineage(spark, reached)
+    reached = starts.join(reach.unionByName(itself), K + ["src"]).groupBy(*K, "awaited", F.col("dst").alias("lock")).agg(F.min("steps").alias("steps"))
+    return members, waiters, cut_lineage(spark, reached)
+
+
+def session_wait_chains_daily(spark: SparkSession, locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Chains of lock waits per server and day, and how many are deeper than two sessions.
 
+    Every waiting session of a snapshot is a chain.  Its depth counts the
+    session itself and the steps to the farthest session it depends on, each
+    reached the shortest way.
+    """
+    members, waiters, reached = follow_waits(spark, locks, sessions)
+    # A session's own awaited locks are no step away, so counting it among its targets changes no maximum.
+    nearest = reached.join(members.select(*K, "lock", "pid"), K + ["lock"]).groupBy(*K, "awaited", "pid").agg(F.min("steps").alias("steps"))
+    depths = nearest.groupBy(*K, "awaited").agg((F.max("steps") + F.lit(2)).alias("depth"))
+    return waiters.join(depths, K + ["awaited"]).groupBy("instance_id", utc_day("snapshot_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("chains"), F.count_if(F.col("depth") > F.lit(2)).alias("deep_chains"), F.max("depth").alias("max_depth")
+    )
+
+
+def blocking_chain_roots(spark: SparkSession, locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Follow lock waits transitively to the sessions at the roots of each chain.
+
+    A session depends on every other session that holds or awaits a lock it
+    waits for, as in ``blocked_queries``.  One row per session that depends on
+    another: how many others it depends on in the end, the roots among them
+    (which depend on nobody), and whether it depends on itself.
+    """
+    members, waiters, reached = follow_waits(spark, locks, sessions)
     pids = reached.join(members, K + ["lock"]).select(*K, "awaited", "pid").distinct()
     marked = pids.join(waiters.select(*K, "pid", F.lit(True).alias("_waits")), K + ["pid"], "left")
     shared = marked.groupBy(*K, "awaited").agg(

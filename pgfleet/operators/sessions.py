@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pgfleet.functions.expressions import age_us, inet_sort_key, ms_truncated, utc_day, utc_hour
+from pgfleet.functions.expressions import age_us, inet_sort_key, ms_truncated, query_shape, utc_day, utc_hour
 from pgfleet.schemas import K
 
 
@@ -258,6 +258,25 @@ def frequent_active_queries(sessions: DataFrame, min_share: float = 0.01) -> Dat
     )
 
 
+def query_shapes(sessions_raw: DataFrame) -> DataFrame:
+    """Samples, texts, servers and longest age of each kind of running query per day.
+
+    Rows are counted by the digests of their shape and text, so that no text
+    crosses an exchange before equal shapes are combined.  ``sessions_raw``
+    may hold repeated deliveries.
+    """
+    running = sessions_raw.filter((F.col("state") == F.lit("active")) & F.col("query").isNotNull())
+    running = running.withColumn("shape", query_shape("query")).withColumn("_shape", F.md5("shape"))
+    narrow = running.select(*K, "pid", "_shape", F.md5("query").alias("_text"), ms_truncated(age_us("query_start")).alias("_age"))
+    counts = narrow.dropDuplicates(K + ["pid"]).groupBy(utc_day("snapshot_ts").alias("day"), "_shape").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.countDistinct("_text").alias("texts"),
+        F.countDistinct("instance_id").alias("instances"),
+        F.max("_age").cast("bigint").alias("max_age_ms"),
+    )
+    return counts.join(running.select("_shape", "shape").distinct(), "_shape").select("day", "shape", "samples", "texts", "instances", "max_age_ms")
+
+
 def replica_name(stat_name: str = "stat_name") -> Column:
     """Replica name inside 'replication.streaming_<name>_b_lag'."""
     prefix, suffix = len("replication.streaming_"), len("_b_lag")

@@ -88,6 +88,12 @@ def blocking_chain_roots(spark: SparkSession, base: str) -> DataFrame:
     return L.blocking_chain_roots(spark, t.clean("lock_entries"), t.clean("sessions"))
 
 
+def session_wait_chains_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Lock-wait chains per server and day, and how many are deeper than two sessions."""
+    t = FleetTables(spark, base)
+    return L.session_wait_chains_daily(spark, t.clean("lock_entries"), t.clean("sessions"))
+
+
 def lock_contention_hotspots(spark: SparkSession, base: str) -> DataFrame:
     """Relations waited on most, per server and database."""
     return L.lock_contention_hotspots(FleetTables(spark, base).clean("lock_entries"))
@@ -129,3 +135,14 @@ def statement_regressions(spark: SparkSession, base: str) -> DataFrame:
 def workload_clustering(spark: SparkSession, base: str) -> DataFrame:
     """Workload classes of statements by call rate, cost per call and I/O share."""
     return Q.workload_clustering(Q.statement_deltas(FleetTables(spark, base).raw("statements")))
+
+
+def query_shapes(spark: SparkSession, base: str) -> DataFrame:
+    """The kinds of query that keep the fleet busy each day, whatever their constants and layout."""
+    return S.query_shapes(FleetTables(spark, base).raw("sessions"))
+
+
+def runtime_vs_usual(spark: SparkSession, base: str) -> DataFrame:
+    """Every running query beside the usual time of its kind, to find runaway queries."""
+    t = FleetTables(spark, base)
+    return Q.runtime_vs_usual(t.clean("sessions"), t.raw("statements"), t.raw("server_catalog"))

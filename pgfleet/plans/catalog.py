@@ -94,6 +94,11 @@ def catalog_changes(spark: SparkSession, base: str) -> DataFrame:
     return C.catalog_changes(FleetTables(spark, base).raw("db_catalog"))
 
 
+def schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Table columns that differ between servers holding a database of the same name."""
+    return C.schema_drift(FleetTables(spark, base).raw("db_catalog"))
+
+
 def unused_indexes(spark: SparkSession, base: str) -> DataFrame:
     """Non-unique indexes never scanned, at each database's latest dump."""
     return C.unused_indexes(*_cat(spark, base))

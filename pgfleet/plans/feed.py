@@ -6,13 +6,16 @@ lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pgfleet.operators import counters, feed, fleet
+from pgfleet.operators import counters, feed, fleet, rollups
+from pgfleet.plans import activity
 from pgfleet.sources.history import read_feed_history, write_feed_history
-from pgfleet.sources.storage import run_folder
-from pgfleet.sources.tables import FleetTables
+from pgfleet.sources.storage import cut_lineage, run_folder
+from pgfleet.sources.tables import FleetTables, utc
 
 
 def session_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -123,3 +126,62 @@ def instance_inventory(spark: SparkSession, base: str) -> DataFrame:
 def daily_health(spark: SparkSession, base: str) -> DataFrame:
     """Daily health roll-up per server: peaks of the feed and volumes of the counters."""
     return counters.daily_health(FleetTables(spark, base))
+
+
+def replica_catchup_time(spark: SparkSession, base: str) -> DataFrame:
+    """How long each replica took to fall back under the lag threshold, per lag alert."""
+    return fleet.replica_catchup_time(replication_lag_alerts(spark, base), replica_lag(spark, base))
+
+
+def replication_topology(spark: SparkSession, base: str) -> DataFrame:
+    """The primary each standby follows at each of its snapshots, and how far it is behind."""
+    t = FleetTables(spark, base)
+    lag = F.col(feed.column_name("replication.ms_lag")).alias("ms_lag")
+    standbys = feed.feed_wide(t, ["recovery"]).filter("is_in_recovery").select("instance_id", "snapshot_ts", lag)
+    return fleet.replication_topology(standbys, feed.replica_lag(t))
+
+
+def incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Alert episodes of a server that overlap in time, joined into incidents."""
+    sources = [
+        (connection_saturation, "start_ts", "end_ts"),
+        (replication_lag_alerts, "start_ts", "end_ts"),
+        (activity.blocked_episodes, "start_ts", "end_ts"),
+        (activity.long_transactions, "first_seen", "last_seen"),
+        (snapshot_gaps, "gap_start", "gap_end"),
+    ]
+    alerts = None
+    for job, start, end in sources:
+        part = job(spark, base).select("instance_id", F.lit(job.__name__).alias("kind"), F.col(start).alias("start_ts"), F.col(end).alias("end_ts"))
+        alerts = part if alerts is None else alerts.unionByName(part)
+    return fleet.incidents(cut_lineage(spark, alerts))
+
+
+def period_comparison(
+    spark: SparkSession, base: str, period: tuple[dt.datetime, dt.datetime], baseline: tuple[dt.datetime, dt.datetime]
+) -> DataFrame:
+    """Every health metric of every server in one period against another.
+
+    Both are (start, end) with the end excluded; moments without a time zone
+    are UTC.  Nothing else is read.
+    """
+    t = FleetTables(spark, base)
+    return rollups.compare_periods(t.between(*period), t.between(*baseline))
+
+
+def current_feed(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The full feed of each server's newest snapshot, sorted by server and metric.
+
+    Snapshots after ``as_of`` (UTC; by default there are none) are not read.
+    ``position`` is the metric's place in the fixed order of the feed.
+    """
+    t = FleetTables(spark, base)
+    ages = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+    until = utc(as_of) + dt.timedelta(microseconds=1) if as_of else ages[1]
+    states = t.between(ages[0], until).raw("instance_state")
+    newest = cut_lineage(spark, states.groupBy("instance_id").agg(F.max("snapshot_ts").alias("snapshot_ts")))
+    oldest = newest.agg(F.min("snapshot_ts")).first()[0]
+    oldest = oldest.astimezone(dt.timezone.utc) if oldest else ages[0]
+    rows = feed.activity_feed(t.between(oldest, until).only(newest, feed.FEED_TABLES))
+    rows = rows.select("instance_id", "snapshot_ts", feed.metric_position().alias("position"), "stat_name", "stat_value")
+    return rows.orderBy("instance_id", "position")

@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pgfleet.functions.expressions import utc_day
-from pgfleet.operators import feed
+from pgfleet.functions.expressions import utc_day, utc_hour
+from pgfleet.operators import feed, rollups
 from pgfleet.sources import history as H
 from pgfleet.sources import ingest as I
 from pgfleet.sources import registry as R
@@ -97,9 +98,50 @@ def write_metric_history(spark: SparkSession, base: str, rewrite_day: str = "202
     return H.read_feed_history(spark, path)
 
 
-def _days(df: DataFrame) -> list:
+def _days(df: DataFrame, column: str = "snapshot_ts") -> list:
     """The distinct UTC days of a table (a short list) in time order."""
-    return [r[0] for r in df.select(utc_day("snapshot_ts").alias("d")).distinct().orderBy("d").collect()]
+    return [r[0] for r in df.select(utc_day(column).alias("d")).distinct().orderBy("d").collect()]
+
+
+ROLLUP_RUN = "arrival_date"  # by which runs of the metric roll-ups store their hours
+
+
+def roll_up_arrivals(spark: SparkSession, base: str | Period, table: str, day: dt.date) -> None:
+    """Add the snapshots that arrived on one UTC day to the stored metric summaries.
+
+    Each hour of a server that the day's arrivals fall into is summarized
+    whole, from everything that had arrived by the end of that day, and takes
+    the place of what earlier runs stored for it.  A run writes only its own
+    folder, always with the same rows, so running a day again or after a
+    failure changes nothing.
+    """
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    tables = FleetTables(spark, base)
+    arrived = tables.raw("instance_state").where(F.col("ingest_ts") < F.lit(start + dt.timedelta(days=1)))
+    hours = arrived.where(F.col("ingest_ts") >= F.lit(start)).select("instance_id", utc_hour("snapshot_ts").alias("_hour")).distinct()
+    first, last = hours.agg(F.min("_hour"), F.max("_hour")).first()
+    if first is None:
+        return
+    tables = tables.between(first.astimezone(dt.timezone.utc), last.astimezone(dt.timezone.utc) + dt.timedelta(hours=1))
+    touched = arrived.withColumn("_hour", utc_hour("snapshot_ts")).join(hours, ["instance_id", "_hour"], "left_semi").drop("_hour")
+    tables.frames["instance_state"] = touched
+    rollups.summarize_hours(tables).write.mode("overwrite").parquet(f"{table}/{ROLLUP_RUN}={day}")
+
+
+def read_rollups(spark: SparkSession, table: str) -> DataFrame:
+    """Hourly and daily summaries of every metric, as the stored runs leave them."""
+    return rollups.combine_hours(spark.read.parquet(table), ROLLUP_RUN)
+
+
+def metric_rollups(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Hourly and daily summaries of every health metric, loaded one day of arrivals at a time.
+
+    With ``table`` the load continues the summaries stored there.
+    """
+    table = table or run_folder(spark, "metric_rollups")
+    for day in _days(FleetTables(spark, base).raw("instance_state"), "ingest_ts"):
+        roll_up_arrivals(spark, base, table, day)
+    return read_rollups(spark, table)
 
 
 def statement_current(spark: SparkSession, base: str, newest_first: bool = True) -> DataFrame:

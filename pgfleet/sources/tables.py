@@ -18,7 +18,7 @@ lands in one task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,6 +134,16 @@ class FleetTables:
         """
         return FleetTables(self.spark, self.period or self.base, self.frames)
 
+    def between(self, start: dt.datetime, end: dt.datetime) -> FleetTables:
+        """The tables' snapshots from ``start`` to before ``end``; supplied frames stay as they are."""
+        if self.period:
+            start, end = max(utc(start), utc(self.period.start)), min(utc(end), utc(self.period.end))
+        return FleetTables(self.spark, Period(self.base, start, end) if self.base else None, self.frames)
+
+    def only(self, snapshots: DataFrame, names: Iterable[str]) -> FleetTables:
+        """Tables ``names`` with nothing but the given snapshots (rows of K), cut before any other work."""
+        return FleetTables(self.spark, frames={n: self.raw(n).join(snapshots.select(*K), K, "left_semi") for n in names})
+
     def path(self, name: str) -> str:
         if self.base is None:
             raise ValueError(f"no folder given and no frame supplied for table {name!r}")
