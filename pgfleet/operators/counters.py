@@ -37,16 +37,17 @@ def counter_points(tables: FleetTables, metrics: Iterable[str] = COUNTER_METRICS
     """
     metrics = [m for m in COUNTER_METRICS if m in set(metrics)]
     wide = feed_wide(tables, _families_for(metrics))
+    ts, point_of = F.col("snapshot_ts").alias("t"), {m: "wal" if m == WAL_METRIC else "counters" for m in metrics}
     points = {}
-    for m in metrics:
-        c = column_name(m)
-        pt = F.struct(F.col(c).alias("v"), F.col("snapshot_ts").alias("t"))
+    if "counters" in point_of.values():
+        points["counters"] = F.struct(ts, *[column_name(m) for m in metrics if m != WAL_METRIC])
+    if WAL_METRIC in metrics:
         # WAL points exist on primaries only: the previous point is the
         # latest earlier primary snapshot, whatever lies between.
-        points[c] = F.when(~F.col("is_in_recovery"), pt) if m == WAL_METRIC else pt
+        points["wal"] = F.when(~F.col("is_in_recovery"), F.struct(ts, WAL_METRIC))
     base = wide.select("instance_id", "snapshot_ts", "is_in_recovery", *[column_name(m) for m in metrics])
     lagged = previous_points(base, ["instance_id"], "snapshot_ts", points)
-    parts = ", ".join(f"'{m}', `{column_name(m)}`, `{column_name(m)}__prev`.v, `{column_name(m)}__prev`.t" for m in metrics)
+    parts = ", ".join(f"'{m}', `{column_name(m)}`, {p}__prev.`{column_name(m)}`, {p}__prev.t" for m, p in point_of.items())
     rows = lagged.select(
         "instance_id",
         "snapshot_ts",

@@ -24,11 +24,17 @@ SESSION_COLUMNS = [f.name for f in TABLES["sessions"].fields if f.name != "waiti
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    """The Parquet table at ``path``, or None when nothing was written there yet.
+
+    Any other trouble with the table is raised: to take it for an empty one
+    would add rows twice.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def batch_dates(rows: DataFrame, column: str = DATE_COL) -> list:

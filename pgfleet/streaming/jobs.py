@@ -10,7 +10,9 @@ or ``{"processingTime": "1 minute"}`` for a continuous service).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
+import uuid
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -63,19 +65,25 @@ def start_sessions_ingest(
 # ------------------------------------------------------------- activity feed
 
 
-def feed_for_snapshots(static: FleetTables, states: DataFrame) -> DataFrame:
-    """The feed of the snapshots in ``states``, reading the other tables as they stand.
+def companions(static: FleetTables, states: DataFrame, names: Iterable[str]) -> FleetTables:
+    """Tables ``names`` as they stand now, with the snapshots of a batch of state rows only.
 
-    The static tables are cut down to the batch's snapshots with semi-joins
-    before any aggregation, so a micro-batch costs in proportion to its own
-    snapshots.
+    Files and date partitions outside the batch's time are not read, and the
+    rest is cut by semi-joins before any aggregation.  So a micro-batch costs in
+    proportion to its own snapshots, however long the stored history is.
     """
+    first, last = states.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
     static = static.fresh()
-    keys = states.select(*K).distinct()
-    frames = {"instance_state": states}
-    for name in ["sessions", "database_stats", "bgwriter", "replica_status"]:
-        frames[name] = static.raw(name).join(keys, K, "left_semi")
-    return feed.activity_feed(FleetTables(static.spark, frames=frames))
+    if first is not None:
+        static = static.between(first.astimezone(dt.timezone.utc), last.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1))
+    return static.only(states.select(*K).distinct(), names)
+
+
+def feed_for_snapshots(static: FleetTables, states: DataFrame) -> DataFrame:
+    """The feed of the snapshots in ``states``, reading the other tables as they stand."""
+    tables = companions(static, states, [n for n in feed.FEED_TABLES if n != "instance_state"])
+    tables.frames["instance_state"] = states
+    return feed.activity_feed(tables)
 
 
 def start_activity_feed(
@@ -191,14 +199,10 @@ POINT_SCHEMA = T.StructType(
 def counter_points_for(states: DataFrame, static: FleetTables) -> DataFrame:
     """The 25 counter points of the snapshots in ``states`` (a batch of state rows).
 
-    The static database and bgwriter tables are cut down to the batch's
-    snapshots with semi-joins before they are aggregated, so the cost is in
-    proportion to the batch.  WAL points exist only for primaries.
+    WAL points exist only for primaries.
     """
-    static = static.fresh()
-    keys = states.select(*K).distinct()
-    dbs = drop_copies(static.raw("database_stats").join(keys, K, "left_semi"), IDENTITY["database_stats"])
-    bgw = drop_copies(static.raw("bgwriter").join(keys, K, "left_semi"), IDENTITY["bgwriter"])
+    tables = companions(static, states, ["database_stats", "bgwriter"])
+    dbs, bgw = tables.clean("database_stats"), tables.clean("bgwriter")
     wide = states.join(feed.database_aggregates(dbs).drop("_numbackends"), K, "left").join(feed.bgwriter_columns(bgw), K, "left")
     wide = wide.withColumn(feed.WAL_METRIC, F.when(~F.col("is_in_recovery"), wal_bytes("current_location")))
     pts = feed.stack_columns(wide, K + ["ingest_ts", "is_in_recovery"], feed.COUNTER_METRICS, "stat_name", "value")
@@ -217,14 +221,15 @@ def start_counter_points(
 ) -> StreamingQuery:
     """First stage of the counter-delta stream: the counter points of each arriving snapshot.
 
-    Each micro-batch writes its points to ``points/b<batch id>``, replacing
-    that folder when a batch is replayed.  A replayed point is harmless
-    downstream: a point that is not newer than the kept one gives no row.
+    Each attempt at a micro-batch writes its points to a folder of its own, so
+    that the next stage never loses files that it has planned to read.  Points
+    of a replayed batch are harmless there: a point that is not newer than the
+    kept one gives no row.
     """
     stream = _file_stream(spark, "instance_state", state_source, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counter_points_for(batch, static).write.mode("overwrite").parquet(f"{points}/b{batch_id:012d}")
+        counter_points_for(batch, static).write.parquet(f"{points}/b{batch_id:012d}-{uuid.uuid4().hex}")
 
     return (
         stream.writeStream.foreachBatch(process)

@@ -12,6 +12,7 @@ from pgfleet.functions.expressions import display_setting
 from pgfleet.operators.locks import transitive_reach
 from pgfleet.operators.statements import top_queries
 from pgfleet.plans import feed, storage
+from pgfleet.sources.ingest import read_if_exists
 from pgfleet.sources.registry import MetricQueryError, run_definition
 from pgfleet.sources.storage import run_folder
 from pgfleet.sources.tables import FleetTables
@@ -72,3 +73,14 @@ def test_a_failing_keyed_metric_is_named(spark):
     text = "SELECT 'a' AS instance_id, timestamp'2026-11-02' AS snapshot_ts, 1 div (id - id) AS v FROM range(1)"
     with pytest.raises(MetricQueryError, match="bad_one"):
         run_definition(spark, "bad_one", text).select(F.sum("stat_value")).collect()
+
+
+def test_only_missing_tables_count_as_empty(spark):
+    folder = run_folder(spark, "maybe")
+    assert read_if_exists(spark, folder) is None
+    spark.range(3).write.parquet(folder)
+    assert read_if_exists(spark, folder).count() == 3
+    broken = run_folder(spark, "broken")
+    spark.createDataFrame([("not parquet",)], "value string").write.text(broken)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_exists(spark, broken).count()
