@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pgfleet.llm import decontamination, languages, licenses, mixing, near_duplicates, neighbour_graph, passages, sharding, token_counts, token_file
+from pgfleet.llm import decontamination, filter_audit, languages, licenses, mixing, near_duplicates, neighbour_graph, packing, passages, sharding, token_counts, token_file
 from pgfleet.sources.storage import run_folder
 
 
@@ -82,3 +82,13 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def shared_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages that documents share, also with small changes."""
     return passages.repeated_passages(table(spark, base, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, each beside texts like it."""
+    return packing.pack_with_neighbours(table(spark, base, "documents"), tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five quality filters removes, in every order of applying them."""
+    return filter_audit.audit_filters(table(spark, base, "documents"), table(spark, base, "labels"))
