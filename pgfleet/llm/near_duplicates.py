@@ -108,7 +108,7 @@ def alike(a: str, b: str) -> Column:
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = small(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted"))
     found = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")), "shingle-sets")
     both = pairs.join(found.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
         found.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"
@@ -127,8 +127,8 @@ def apart(docs: DataFrame, outside: DataFrame, placed: DataFrame, facts: DataFra
     """
     members = stored(placed.join(outside.select("band").distinct(), "band", "left_semi"), "open-bands")
     open_docs = outside.select("doc_id").distinct().withColumn("open", F.lit(True))
-    known = members.select("doc_id", "component").distinct().join(open_docs, "doc_id", "left")
-    texts = docs.select("doc_id", "text").join(known, "doc_id", "left_semi")
+    known = stored(members.select("doc_id", "component").distinct().join(open_docs, "doc_id", "left"), "open-documents")
+    texts = docs.select("doc_id", "text").join(small(known.select("doc_id")), "doc_id", "left_semi")
     shingles = stored(shingle_sets(texts).select("doc_id", F.explode("shingles").alias("shingle")), "open-shingles")
     rare = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
     ordered = F.sort_array(F.collect_list(F.struct("n", "shingle")))
