@@ -23,6 +23,7 @@ from pgfleet.llm.tables import stored
 from pgfleet.llm.token_file import id_type, vocabulary_size
 
 SHARD = 1024  # documents searched together; more find closer neighbours and take longer
+COMMON = 32  # a token is common if more than one in so many documents of a shard hold it
 K1, B = 1.2, 0.75  # the usual constants of BM25
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -83,7 +84,11 @@ def inverse_frequencies(rests: DataFrame, packed: str, size: int) -> tuple[np.nd
 
 
 class Index:
-    """Postings of one shard: for each token, the documents that hold it and their weights."""
+    """Postings of one shard: for each token, the documents that hold it and their weights.
+
+    Tokens that many documents hold make up most postings that searches touch.
+    Their part of all scores comes from one product of matrices.
+    """
 
     def __init__(self, documents: list[np.ndarray], weights: np.ndarray, mean: float):
         self.size = len(documents)
@@ -92,10 +97,19 @@ class Index:
         keys, times = np.unique(keys, return_counts=True)
         holder, token = np.divmod(keys, len(weights))
         weight = weights[token] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[holder] / mean))
-        by_token = np.argsort(token, kind="stable")
-        self.holders, self.weights = holder[by_token], weight[by_token]
-        terms, term, sizes = np.unique(token, return_inverse=True, return_counts=True)
-        self.starts, self.sizes = np.cumsum(sizes) - sizes, sizes
+        _, term, sizes = np.unique(token, return_inverse=True, return_counts=True)
+
+        common = sizes > self.size // COMMON
+        row, shared = np.cumsum(common) - 1, common[term]
+        dense = np.zeros((int(common.sum()), self.size), np.float32)
+        dense[row[term[shared]], holder[shared]] = weight[shared]
+        self.common = (dense > 0).T.astype(np.float32) @ dense
+
+        holder, term, weight = holder[~shared], term[~shared], weight[~shared]
+        by_term = np.argsort(term, kind="stable")
+        self.holders, self.weights = holder[by_term], weight[by_term]
+        self.sizes = np.where(common, 0, sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.terms = np.split(term, np.searchsorted(holder, np.arange(1, self.size)))
 
     def scores(self, document: int) -> np.ndarray:
@@ -103,7 +117,7 @@ class Index:
         terms = self.terms[document]
         sizes = self.sizes[terms]
         at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - (np.cumsum(sizes) - sizes), sizes)
-        return np.bincount(self.holders[at], self.weights[at], self.size)
+        return self.common[document] + np.bincount(self.holders[at], self.weights[at], self.size)
 
 
 def fill(index: Index, lengths: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
