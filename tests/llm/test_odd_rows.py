@@ -7,6 +7,7 @@ import os
 import pytest
 
 from pgfleet.llm.decontamination import find_contamination
+from pgfleet.llm.filter_audit import measure_texts
 from pgfleet.llm.languages import identify_languages, learn_prototypes
 from pgfleet.llm.licenses import scan_licenses
 from pgfleet.llm.mixing import mix
@@ -38,6 +39,7 @@ OPERATORS = {
     "token counts": lambda docs: count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
     "shards": lambda docs: shard(docs, 3),
     "mix": mix,
+    "text measures": measure_texts,
     "near duplicates": link_near_duplicates,
     "contamination": lambda docs: find_contamination(docs, docs.withColumnRenamed("doc_id", "item_id")),
 }
