@@ -23,29 +23,44 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their row key as doc_id, so that a judgement falls on one text and not on all of one id."""
+    return docs.withColumn("doc_id", row_key())
+
+
+def without(docs: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The documents whose row key is not among the doc_id of ``keys``."""
+    rejected = stored(keys.select(F.col("doc_id").alias("row_key")).distinct(), name)
+    return docs.withColumn("row_key", row_key()).join(small(rejected), "row_key", "left_anti").select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in none of the languages that ``lang`` names."""
-    found = languages.identify_languages(docs, languages.learn_prototypes(docs))
+    """Drop texts without letters and texts in none of the languages that ``lang`` names.
+
+    Rows without doc_id, and several texts of one id, are judged each on its own.
+    """
+    found = languages.identify_languages(keyed(docs), languages.learn_prototypes(docs))
+    doubtful = stored(found.where((F.col("lang_pred") == "und") | (F.col("score") < LOWEST_COSINE)), "languages")
+    judged = keyed(docs).select("doc_id", "text").join(small(doubtful), "doc_id")
     foreign = (F.length("text") >= LONG_TEXT) & (F.col("score") < LOWEST_COSINE)
-    judged = docs.select("doc_id", "text").join(small(stored(found, "languages").where((F.col("lang_pred") == "und") | (F.col("score") < LOWEST_COSINE))), "doc_id")
-    rejected = stored(judged.where((F.col("lang_pred") == "und") | foreign).select("doc_id"), "rejected")
-    return docs.join(small(rejected), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, judged.where((F.col("lang_pred") == "und") | foreign), "rejected")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, and one row per doc_id and text."""
-    copies = stored(near_duplicates.link_near_duplicates(docs).where("not kept").select("doc_id"), "near-copies")
-    left = docs.join(small(copies), "doc_id", "left_anti").withColumn("row_key", row_key())
+    """Keep one document of every group of near duplicates, and one row per doc_id and text."""
+    left = without(docs, near_duplicates.link_near_duplicates(keyed(docs)).where("not kept"), "near-copies").withColumn("row_key", row_key())
     repeated = small(stored(left.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-rows"))
     once = left.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.min(F.struct(docs.columns)).alias("row")).select("row.*")
     return left.join(repeated, "row_key", "left_anti").select(docs.columns).unionByName(once)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
-    found = decontamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    hit = stored(found.where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(small(hit), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Rows without doc_id, and several texts of one id, are judged each on its own.
+    """
+    found = decontamination.find_contamination(keyed(docs), table(spark, sf_dir, "benchmark"))
+    return without(docs, found.where("contaminated"), "contaminated")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
