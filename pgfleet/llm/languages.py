@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SIZE = 1024  # numbers in a vector
 GRAM = 3  # letters bound together, with one blank between words
 SLICE = 400_000  # letters turned into vectors at once; bounds memory
+BLOCK = 2_000_000  # counts held at once
+DENSE = 50  # how much cheaper a number of a matrix product is than one added alone
 
 
 @cache
@@ -50,13 +52,36 @@ def bundle(texts: list[np.ndarray]) -> np.ndarray:
     for k in range(GRAM):
         key = key * len(used) + symbols[k : k + len(key)]
     inside = np.arange(len(key)) + GRAM <= np.cumsum(lengths)[owner]
-    grams, place = np.unique(key[inside], return_inverse=True)
-    counts = np.bincount(owner[inside] * len(grams) + place, minlength=len(texts) * len(grams)).reshape(len(texts), -1)
+    owner = owner[inside]
+    grams, place, times = np.unique(key[inside], return_inverse=True, return_counts=True)
     alphabet = np.array([letter_vector(int(c)) for c in used])
-    bound = np.ones((len(grams), SIZE), np.int8)
-    for k in range(GRAM):
-        bound *= np.roll(alphabet, GRAM - 1 - k, axis=1)[grams // len(used) ** (GRAM - 1 - k) % len(used)]
-    vectors = counts.astype(np.float32) @ bound.astype(np.float32)
+    rolled = [np.roll(alphabet, GRAM - 1 - k, axis=1) for k in range(GRAM)]
+
+    def bound(grams: np.ndarray) -> np.ndarray:
+        out = np.ones((len(grams), SIZE), np.int8)
+        for k in range(GRAM):
+            out *= rolled[k][grams // len(used) ** (GRAM - 1 - k) % len(used)]
+        return out
+
+    vectors = np.zeros((len(texts), SIZE), np.float32)
+    common = times * DENSE >= len(texts)
+    # Sequences that many texts hold are bundled by products of matrices, some columns at a time.
+    columns = np.cumsum(common) - 1
+    dense = np.flatnonzero(common[place])
+    dense = dense[np.argsort(place[dense], kind="stable")]
+    width = max(64, min(4096, BLOCK // len(texts)))
+    shared, column = grams[common], columns[place[dense]]
+    for first in range(0, len(shared), width):
+        part = slice(*np.searchsorted(column, [first, first + width]))
+        counts = np.bincount(owner[dense[part]] * width + column[part] - first, minlength=len(texts) * width).reshape(len(texts), width)
+        some = bound(shared[first : first + width]).astype(np.float32)
+        vectors += counts[:, : len(some)].astype(np.float32) @ some
+    # The others are added one by one.
+    rare = np.flatnonzero(~common[place])
+    for first in range(0, len(rare), 8192):
+        part = rare[first : first + 8192]
+        holders, starts = np.unique(owner[part], return_index=True)
+        vectors[holders] += np.add.reduceat(bound(grams[place[part]]), starts, axis=0, dtype=np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
