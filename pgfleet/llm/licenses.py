@@ -100,6 +100,27 @@ def alternatives(expression: str) -> set[frozenset[str]]:
     return stack.pop()
 
 
+def licence_names(expression: str) -> set[str]:
+    """The licences an expression is about, each with its exception.
+
+    Unlike ``alternatives`` it never multiplies choices out, so any length is cheap.
+    """
+    stack: list[set[str]] = []
+    for token in postfix(expression):
+        if token not in BINDING:
+            stack.append({token})
+            continue
+        right, left = stack.pop(), stack.pop()
+        if token != "with":
+            left |= right
+        elif len(left) == len(right) == 1:
+            left = {f"{left.pop()} with {right.pop()}"}
+        else:
+            raise ValueError(expression)  # an exception belongs to one licence
+        stack.append(left)
+    return stack.pop()
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document with its licence evidence; see the columns below.
 
@@ -128,19 +149,23 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 words = (text or "").encode().translate(WORD_BYTES).split()
                 line = f" {b' '.join(words).decode()} "
                 starts, base, labels, places, tagged = [], set(), set(), 0, False
+                at = blanks = 0  # blanks before the last place looked at
                 for end, phrase in phrases.iter(line):
                     if phrase == TAG_WORDS:
                         tagged = True
                         continue
                     places += 1
                     if phrase in BASE:
-                        starts.append(line.count(" ", 0, end - len(phrase)) - 1)
+                        start = end - len(phrase)
+                        blanks += line.count(" ", at, start) if start >= at else -line.count(" ", start, at)
+                        at = start
+                        starts.append(blanks - 1)
                         base.add(BASE[phrase])
                     else:
                         labels.add(NOTICES[phrase])
                 for tag in TAG.findall(text) if tagged else []:
                     try:
-                        labels |= {f"spdx:{name}" for choice in alternatives(tag) for name in choice}
+                        labels |= {f"spdx:{name}" for name in licence_names(tag)}
                         places += 1
                     except ValueError:
                         labels.add("spdx-unreadable")

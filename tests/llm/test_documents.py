@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 
-from pgfleet.llm.languages import identify_languages, learn_prototypes
+import numpy as np
+
+from pgfleet.llm.languages import bundle, identify_languages, learn_prototypes, letter_vector
 from pgfleet.llm.licenses import alternatives, scan_licenses
 from pgfleet.llm.mixing import mix
 from pgfleet.llm.sharding import shard
@@ -26,6 +29,28 @@ def test_licence_labels(docs, rows, empty):
     assert len(found) == len(rows) and scan_licenses(empty).count() == 0
 
 
+def test_long_expressions_and_texts(spark):
+    """Made-up texts that took very long when choices were multiplied out and words counted from the start."""
+    pairs = " AND ".join(f"(a{i} OR b{i})" for i in range(40))
+    texts = [f"SPDX-License-Identifier: {pairs}", "text under the mit license " * 400_000]
+    found = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(found[0]["labels"].split(",")) == 80
+    assert (found[1]["n_base"], found[1]["first_word"], found[1]["last_word"]) == (400_000, 3, 5 * 399_999 + 3)
+
+
+def test_letter_profiles_of_many_rare_sequences():
+    r = np.random.default_rng(2)
+    texts = [r.integers(0x4E00, 0x9FA5, 80).astype(np.uint32) for _ in range(5000)]
+    tracemalloc.start()
+    found = bundle(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300_000_000
+    vectors = [letter_vector(int(c)).astype(int) for c in texts[7]]
+    expected = sum(np.roll(a, 2) * np.roll(b, 1) * c for a, b, c in zip(vectors, vectors[1:], vectors[2:], strict=False))
+    assert np.allclose(found[7], expected / np.linalg.norm(expected), atol=1e-5)
+
+
 def test_languages_of_held_out_texts(docs, rows, empty):
     prototypes = learn_prototypes(docs.where("doc_id % 2 = 0"))
     found = {r["doc_id"]: r for r in identify_languages(docs, prototypes).collect()}
