@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pgfleet.llm.shingles import SPACES, grams, slices, word_hashes
-from pgfleet.llm.tables import small, stored
+from pgfleet.llm.tables import discard, small, stored
 
 SEED = 5  # words in a seed
 SPREAD = 4  # of so many seeds in a row, the one with the smallest hash is kept
@@ -51,6 +51,16 @@ def seeds(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pick, "key long, doc_id long, place int")
 
 
+def repeated(runs: DataFrame) -> DataFrame:
+    """The runs whose key occurs more than once.
+
+    Most keys occur once.  Counting sends the keys alone, and a list of the
+    repeated ones picks the runs where they lie.
+    """
+    often = stored(runs.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
+    return runs.join(small(often), "key", "left_semi")
+
+
 def with_holders(runs: DataFrame) -> DataFrame:
     """The runs (key, doc_id, place) that several documents share, each with its first holder (doc_id, place)."""
     holder = F.min(F.struct("doc_id", "place")).alias("holder")
@@ -240,14 +250,19 @@ def repeated_passages(docs: DataFrame, least: int = 40) -> DataFrame:
     unique; other columns are ignored.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("h1"), F.hash("text").alias("h2"), n_words.alias("n")), "text-hashes")
+    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("h1"), F.hash("text").alias("h2")), "text-hashes")
     firsts = texts.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = stored(texts.join(firsts.where("copies > 1"), ["h1", "h2"]).where("doc_id != first").select("doc_id", "first", "n"), "copies")
+    copies = stored(texts.join(firsts.where("copies > 1"), ["h1", "h2"]).where("doc_id != first").select("doc_id", "first"), "copies")
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    lengths = docs.join(small(copies.select(F.col("first").alias("doc_id")).distinct()), "doc_id", "left_semi")
+    lengths = lengths.groupBy(F.col("doc_id").alias("first")).agg(F.max(n_words).alias("n"))
     single = docs.join(small(copies.select("doc_id")), "doc_id", "left_anti")
 
-    kept = stored(seeds(single), "seeds")
+    every = stored(seeds(single), "seeds")
+    kept = stored(repeated(every), "repeated-seeds")
+    discard(every)
     shared = stored(with_holders(kept), "shared-seeds")
+    discard(kept)
     pieces = stored(aligned(docs, stored(chains(anchors(shared)), "chains")), "pieces")
     runs, size = shared.select("key", "doc_id", "place", (F.col("place") + SEED).alias("end")), 1
     while True:
@@ -260,7 +275,7 @@ def repeated_passages(docs: DataFrame, least: int = 40) -> DataFrame:
         pieces = pieces.unionByName(stored(aligned(docs, stored(chains(missed), "chains")), "pieces"))
         runs, size = lengthened(runs, size), 2 * size
 
-    whole = copies.select(F.col("first").alias("a"), F.lit(0).alias("a0"), F.col("n").alias("a1"), F.col("doc_id").alias("b"), F.lit(0).alias("b0"), F.col("n").alias("b1"), F.lit(1.0).alias("equal"))
+    whole = copies.join(lengths, "first").select(F.col("first").alias("a"), F.lit(0).alias("a0"), F.col("n").alias("a1"), F.col("doc_id").alias("b"), F.lit(0).alias("b0"), F.col("n").alias("b1"), F.lit(1.0).alias("equal"))
     pieces = pieces.unionByName(whole)
     later = pieces.select(F.col("b").alias("doc_id"), F.col("b0").alias("start"), F.col("b1").alias("end"), F.col("a").alias("other"), "equal", F.lit(False).alias("kept"))
     earlier = pieces.groupBy(F.col("a").alias("doc_id"), F.col("a0").alias("start"), F.col("a1").alias("end")).agg(F.min("b").alias("other"), F.max("equal").alias("equal"))
