@@ -12,17 +12,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pgfleet.llm.tables import stored
+from pgfleet.llm.tables import discard, small, stored
 
 DEGREE = 24  # neighbours kept per vector
 BLOCK = 512  # vectors compared with each other for the first graph
 BEAM = 640  # nearest vectors a query's walk holds
 STEP = 160  # of which it follows up to so many at once
+SENT = 16_000_000  # bytes of coded vectors that may be broadcast
 
 
 def usable(vector: Column) -> Column:
@@ -52,15 +52,13 @@ def encoded(vector: np.ndarray) -> bytes:
     return scale.tobytes() + np.clip(np.round(vector / scale), -127, 127).astype(np.int8).tobytes()
 
 
-def decoded(codes: bytes, dims: int) -> np.ndarray:
-    parts = np.frombuffer(codes, np.uint8).reshape(-1, 4 + dims)
+def code_matrix(codes: pa.BinaryArray) -> np.ndarray:
+    """The encoded vectors, all of one length, as rows of 32-bit floats."""
+    ends = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
+    parts = np.frombuffer(codes.buffers()[2], np.uint8)[ends[0] : ends[-1]].reshape(len(codes), -1)
     return parts[:, 4:].view(np.int8) * parts[:, :4].copy().view(np.float32)
 
 
-def code_matrix(codes: pa.Array) -> np.ndarray:
-    return decoded(b"".join(codes.to_pylist()), len(codes[0].as_py()) - 4)
-
-
 def first_graph(nodes: DataFrame, dims: int, seed: int) -> DataFrame:
     """Nearest pairs inside blocks of vectors that lie on the same sides of random planes."""
     planes = np.random.default_rng(seed).normal(size=(dims, 16)).astype(np.float32)
@@ -87,72 +85,97 @@ def nearest(pairs: DataFrame, by: str = "node", other: str = "nbr", most: int =
     return pairs.withColumn("r", F.row_number().over(order)).where(F.col("r") <= most).drop("r")
 
 
+def both_ways(graph: DataFrame) -> DataFrame:
+    """The graph's edges as (centre, member, fresh), and the nearest of those that lead to each centre."""
+    back = nearest(graph, "nbr", "node").select(F.col("nbr").alias("centre"), F.col("node").alias("member"), "fresh")
+    return graph.select(F.col("node").alias("centre"), F.col("nbr").alias("member"), "fresh").union(back)
+
+
 def build_graph(nodes: DataFrame, dims: int, settled: float = 0.03) -> DataFrame:
-    """The ``DEGREE`` nearest found neighbours (node, nbr, d) of all nodes (node, code).
+    """The ``DEGREE`` nearest found neighbours (node, nbr, d, fresh) of all nodes (node, code).
 
-    Rounds end when one changes less than ``settled`` of the graph's edges.
+    Each round compares the members around a centre with each other, but for
+    pairs whose edges are both older than the last round: those have met
+    before.  Rounds end when one changes less than ``settled`` of the edges.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in batch.column("members"):
-                rows = group.values.flatten()
-                ids, worst = rows[0].to_numpy(), rows[1].to_numpy()
-                d = squared(code_matrix(rows[2]))
-                i, j = np.nonzero(d < worst[:, None])
-                if len(i):
-                    yield pair_batch(ids[i], ids[j], d[i, j])
+            for start in range(0, batch.num_rows, 1024):
+                groups = batch.column("members").slice(start, 1024)
+                ids, fresh, worst, codes = groups.flatten().flatten()
+                ids, fresh, worst, vectors = ids.to_numpy(), fresh.to_numpy(zero_copy_only=False), worst.to_numpy(), code_matrix(codes)
+                ends, found = np.cumsum(groups.value_lengths().to_numpy()), []
+                for s, e in zip(np.append(0, ends[:-1]), ends, strict=True):
+                    d, new = squared(vectors[s:e]), fresh[s:e]
+                    i, j = np.nonzero((d < worst[s:e, None]) & (new[:, None] | new))
+                    found.append((i + s, j + s, d[i, j]))
+                i, j, d = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pair_batch(ids[i], ids[j], d)
 
     first = first_graph(nodes, dims, 1).unionByName(first_graph(nodes, dims, 2)).distinct()
-    graph = stored(nearest(first), "graph")
+    graph = stored(nearest(first).withColumn("fresh", F.lit(True)), "graph")
     while True:
-        back = nearest(graph, "nbr", "node").select(F.col("nbr").alias("centre"), F.col("node").alias("member"))
-        around = graph.select(F.col("node").alias("centre"), F.col("nbr").alias("member")).union(back).distinct()
+        moved = F.max("fresh").over(Window.partitionBy("centre"))
+        around = both_ways(graph).withColumn("moved", moved).where("moved").groupBy("centre", "member").agg(F.max("fresh").alias("fresh"))
         worst = graph.groupBy("node").agg(F.when(F.count("*") < DEGREE, float("inf")).otherwise(F.max("d")).cast("float").alias("worst"))
         facts = nodes.join(worst, "node", "left").select(F.col("node").alias("member"), F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst"), "code")
-        groups = around.join(facts, "member").groupBy("centre").agg(F.collect_list(F.struct("member", "worst", "code")).alias("members"))
-        found = groups.select("members").mapInArrow(compare, PAIRS)
-        merged = stored(nearest(graph.unionByName(found).groupBy("node", "nbr").agg(F.min("d").alias("d"))), "graph")
-        new = merged.join(graph.select("node", "nbr"), ["node", "nbr"], "left_anti").count()
+        facts = small(facts, SENT // (dims + 16))
+        groups = around.join(facts, "member").groupBy("centre").agg(F.collect_list(F.struct("member", "fresh", "worst", "code")).alias("members"))
+        found = groups.select("members").mapInArrow(compare, PAIRS).withColumn("fresh", F.lit(True))
+        edges = graph.withColumn("fresh", F.lit(False)).unionByName(found)
+        merged = stored(nearest(edges.groupBy("node", "nbr").agg(F.min("d").alias("d"), F.min("fresh").alias("fresh"))), "graph")
+        discard(graph)
         graph = merged
-        if new <= settled * graph.count():
+        if graph.where("fresh").count() <= settled * graph.count():
             return graph
 
 
-def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
+def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, dims: int) -> DataFrame:
     """(query, node) for the ``BEAM`` nearest nodes a greedy walk finds for queries (query, v, start).
 
     A walk follows the nearest nodes it has not followed yet, and ends when it
-    has followed all that it holds.
+    has followed all that it holds.  Distances are taken where the neighbours'
+    vectors lie, so that only ids and distances travel.
     """
-    lists = graph.join(nodes.select(F.col("node").alias("nbr"), "code"), "nbr").groupBy("node")
-    lists = stored(lists.agg(F.collect_list("nbr").alias("nbrs"), F.array_join(F.collect_list(F.hex("code")), "").alias("codes")), "neighbour-lists")
-    held = "query long, v array<float>, ids array<long>, ds array<float>, followed array<boolean>"
-
-    def follow(rows: pd.DataFrame) -> pd.DataFrame:
-        one = rows.iloc[0]
-        at = np.array(one["v"], np.float32)
-        lists = rows[rows["nbrs"].notna()]
-        ids = np.concatenate([np.array(one["ids"], np.int64), *lists["nbrs"]]).astype(np.int64)
-        codes = decoded(bytes.fromhex("".join(lists["codes"])), len(at))
-        ds = np.concatenate([np.array(one["ds"], np.float32), ((codes - at) ** 2).sum(axis=1)])
-        done = np.concatenate([np.array(one["followed"], bool), np.zeros(len(codes), bool)]) | np.isin(ids, rows["node"].dropna())
-        ids, first = np.unique(ids, return_index=True)
-        best = np.argsort(ds[first], kind="stable")[:BEAM]
-        first = first[best]
-        return pd.DataFrame({"query": [one["query"]], "v": [one["v"]], "ids": [ids[best]], "ds": [ds[first]], "followed": [done[first]]})
-
-    state = queries.select("query", "v", F.array("start").alias("ids"), F.array(F.lit(0.0).cast("float")).alias("ds"), F.array(F.lit(False)).alias("followed"))
-    state, ended = stored(state, "walks"), []
+    edges = both_ways(graph).select(F.col("centre").alias("node"), F.col("member").alias("nbr")).distinct()
+    lists = edges.join(small(nodes.select(F.col("node").alias("nbr"), "code"), SENT // (dims + 16)), "nbr")
+    lists = stored(lists.groupBy("node").agg(F.collect_list(F.struct("nbr", "code")).alias("nbrs")), "neighbour-lists")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                ids, codes = part.column("nbrs").flatten().flatten()
+                owner = np.repeat(np.arange(part.num_rows), part.column("nbrs").value_lengths().to_numpy())
+                at = part.column("v").flatten().to_numpy().reshape(part.num_rows, -1)
+                apart = code_matrix(codes) - at[owner]
+                d = np.einsum("ij,ij->i", apart, apart)
+                near = d < part.column("bound").to_numpy()[owner]
+                yield pair_batch(part.column("query").to_numpy()[owner[near]], ids.to_numpy()[near], d[near])
+
+    def ranked(held: DataFrame) -> DataFrame:
+        """The nearest nodes of each query, the next ones to follow, and how near others must be."""
+        order, query = Window.partitionBy("query").orderBy("d", "node"), Window.partitionBy("query")
+        held = held.withColumn("r", F.row_number().over(order)).where(F.col("r") <= BEAM)
+        turn = F.row_number().over(Window.partitionBy("query", "followed").orderBy("d", "node"))
+        held = held.withColumn("next", ~F.col("followed") & (turn <= STEP))
+        bound = F.when(F.max("r").over(query) == BEAM, F.max("d").over(query)).otherwise(float("inf")).cast("float")
+        return held.withColumn("bound", bound).withColumn("going", F.max("next").over(query)).drop("r")
+
+    start = queries.select("query", F.col("start").alias("node"), F.lit(0.0).cast("float").alias("d"), F.lit(False).alias("followed"))
+    state, ended = stored(ranked(start), "walks"), []
     while True:
-        unfollowed = F.filter(F.arrays_zip("ids", "followed"), lambda x: ~x["followed"])
-        going = state.withColumn("next", F.slice(F.transform(unfollowed, lambda x: x["ids"]), 1, STEP))
-        ended.append(going.where(F.size("next") == 0).select("query", F.explode("ids").alias("node")))
-        going = going.where(F.size("next") > 0)
+        ended.append(state.where("not going").select("query", "node"))
+        going = state.where("going")
         if going.isEmpty():
             break
-        steps = going.withColumn("node", F.explode("next")).drop("next").join(lists, "node", "left")
-        state = stored(steps.groupBy("query").applyInPandas(follow, held), "walks")
+        steps = small(going.where("next").select("query", "node", "bound")).join(lists, "node")
+        steps = steps.join(small(queries.select("query", "v"), SENT // (4 * dims + 16)), "query")
+        found = steps.select("query", "v", "bound", "nbrs").mapInArrow(measure, PAIRS).select(F.col("node").alias("query"), F.col("nbr").alias("node"), "d", F.lit(False).alias("followed"))
+        held = going.select("query", "node", "d", (F.col("followed") | F.col("next")).alias("followed")).unionByName(found)
+        held = held.repartition("query").groupBy("query", "node").agg(F.min("d").alias("d"), F.max("followed").alias("followed"))
+        state = stored(ranked(held), "walks")
     out = ended[0]
     for more in ended[1:]:
         out = out.unionByName(more)
@@ -185,10 +208,11 @@ def search_neighbours(vectors: DataFrame, every: int, k: int = 10) -> DataFrame:
     nodes = stored(named.where("vec_id = node").select("node", "v").mapInArrow(quantize, "node long, code binary"), "codes")
     graph = build_graph(nodes, dims)
     asked = named.where(F.col("vec_id") % every == 0)
-    filled = F.slice(F.flatten(F.array_repeat("v", dims)), 1, dims)  # all vectors as long as the longest
+    times = F.ceil(F.lit(dims) / F.size("v")).cast("int")
+    filled = F.slice(F.flatten(F.array_repeat("v", times)), 1, dims)  # all vectors as long as the longest
     exact = F.transform(filled, lambda x: (x / unit).cast("float"))
     queries = asked.select(F.col("vec_id").alias("query"), F.col("node").alias("start"), exact.alias("v"))
-    found = walk(graph, nodes, queries)
+    found = walk(graph, nodes, queries, dims)
 
     # Of equal vectors only the smallest ids can be among the k nearest; parts of a group are ranked first.
     part = Window.partitionBy("node", F.pmod(F.xxhash64("vec_id"), F.lit(256))).orderBy("vec_id")
