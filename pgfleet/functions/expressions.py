@@ -194,6 +194,32 @@ def inet_sort_key(addr: str | Column) -> Column:
     )
 
 
+# What can be part of a plain SQL name: letters, digits, '_', '$' and all beyond ASCII.
+NAME_CHARS = r"A-Za-z0-9_$\x{80}-\x{10FFFF}"
+
+
+def lower_ascii(text: str | Column) -> Column:
+    """``text`` with A-Z in lower case and all else as it is."""
+    return F.translate(col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def names_mentioned(text: str | Column, names: str | Column) -> Column:
+    """Those of ``names`` that stand in ``text`` with no name character right before or after.
+
+    Both are compared as they are written.  Plain names are looked up among the
+    text's words, all at once; only names with other characters inside, such as
+    spaces, are searched for one by one.
+    """
+    t = col(text)
+    plain = F.array_intersect(F.split(t, f"[^{NAME_CHARS}]+"), F.filter(col(names), lambda n: n != F.lit("")))
+
+    def stands_in_text(name: Column) -> Column:
+        quoted = F.concat(F.lit(r"\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        return F.rlike(t, F.concat(F.lit(f"(?<![{NAME_CHARS}])"), quoted, F.lit(f"(?![{NAME_CHARS}])")))
+
+    return F.array_union(plain, F.filter(col(names), lambda n: n.rlike(f"[^{NAME_CHARS}]") & stands_in_text(n)))
+
+
 def query_shape(query: str | Column) -> Column:
     """A query text without what differs between runs of the same kind of query.
 
@@ -203,7 +229,7 @@ def query_shape(query: str | Column) -> Column:
     """
     s = F.regexp_replace(col(query), r"'[^']*+(?:''[^']*+)*+(?:'|\z)", "?")
     s = F.regexp_replace(s, r"(?<![A-Za-z0-9_.$])[0-9$][A-Za-z0-9_.$]*+", "?")
-    s = F.translate(s, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    s = lower_ascii(s)
     s = F.regexp_replace(s, r"[ \t\n\x0B\f\r]+", " ")
     s = F.regexp_replace(s, r"\?(?: ?, ?\?)++", "?")
     return F.rtrim(F.ltrim(s), F.lit(" ;"))

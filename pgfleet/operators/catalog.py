@@ -58,6 +58,22 @@ def flat_named(db_catalog: DataFrame, server_catalog: DataFrame, name: str, owne
     return e.select(*KD, "_e.*", *looked_up)
 
 
+def newest_table_names(db_catalog: DataFrame) -> DataFrame:
+    """The distinct names of the user tables in each database's newest dump, as a list per database.
+
+    They are picked inside the dump's own lists; nothing is exploded or joined.
+    """
+    newest = db_catalog.groupBy("instance_id", "dbname").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    dumps = db_catalog.select(*KD, "namespaces", "classes").join(newest, KD, "left_semi")
+    schemas = F.transform(F.filter("namespaces", lambda n: is_user_schema(n["nspname"])), lambda n: n["oid"])
+    tables = F.filter(
+        "classes",
+        lambda c: (c["relkind"] == F.lit("r")) & (c["relname"] != F.lit("")) & F.array_contains(F.col("_schemas"), c["relnamespace"]),
+    )
+    names = F.array_distinct(F.transform(tables, lambda c: c["relname"]))
+    return dumps.withColumn("_schemas", schemas).select("instance_id", "dbname", names.alias("table_names")).dropDuplicates(["instance_id", "dbname"])
+
+
 def _tablespace_name() -> Column:
     """Tablespace name; the default tablespace (oid 0) shows as NULL."""
     return F.when(F.col("reltablespace") != F.lit(0), F.col("spcname"))

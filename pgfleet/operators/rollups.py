@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pgfleet.functions.expressions import US_PER_DAY, utc_hour
-from pgfleet.operators.counters import counter_deltas_detail
+from pgfleet.functions.expressions import US_PER_DAY, US_PER_HOUR, seconds_between, utc_hour
+from pgfleet.operators.counters import counter_deltas_detail, counter_points
 from pgfleet.operators.feed import COUNTER_METRICS, activity_feed
 from pgfleet.sources.tables import FleetTables
 
@@ -88,3 +88,58 @@ def compare_periods(period: FleetTables, baseline: FleetTables) -> DataFrame:
     )
     ratio = F.when(F.col("baseline_value") != F.lit(0), F.col("period_value") / F.col("baseline_value"))
     return both.select(*SERIES, "period_value", "baseline_value", ratio.alias("ratio"))
+
+
+def hours_around(changes: DataFrame, hours: int) -> DataFrame:
+    """Two periods per change: the hours up to ``previous_ts`` and the hours from ``changed_ts`` on."""
+    span = F.make_dt_interval(hours=F.lit(hours))
+    before = F.struct(F.lit("before").alias("side"), (F.col("previous_ts") - span).alias("start_ts"), F.col("previous_ts").alias("end_ts"))
+    after = F.struct(F.lit("after").alias("side"), F.col("changed_ts").alias("start_ts"), (F.col("changed_ts") + span).alias("end_ts"))
+    return changes.select("instance_id", "changed_ts", F.explode(F.array(before, after)).alias("_p")).select("instance_id", "changed_ts", "_p.*")
+
+
+def in_periods(rows: DataFrame, periods: DataFrame, hours: int) -> DataFrame:
+    """Each row once per period of its server that holds its snapshot.
+
+    Time is cut into slots of ``hours``.  A period of that length touches two
+    of them at most, so rows meet the periods nearby and not all of a server's.
+    """
+
+    def slot(us: Column) -> Column:
+        return F.floor(us / F.lit(hours * US_PER_HOUR))
+
+    slots = F.sequence(slot(F.unix_micros("start_ts")), slot(F.unix_micros("end_ts") - F.lit(1)))
+    inside = (F.col("snapshot_ts") >= F.col("start_ts")) & (F.col("snapshot_ts") < F.col("end_ts"))
+    placed = rows.withColumn("_slot", slot(F.unix_micros("snapshot_ts")))
+    return placed.join(periods.withColumn("_slot", F.explode(slots)), ["instance_id", "_slot"]).filter(inside).drop("_slot")
+
+
+def change_impact(tables: FleetTables, changes: DataFrame, periods: DataFrame, hours: int) -> DataFrame:
+    """Every metric of a server in the periods before and after each of its ``changes``.
+
+    ``tables`` must hold all snapshots of the ``periods`` and need hold no
+    others.  The values are those of ``period_values``: a counter's increase
+    counts where both of its snapshots lie in the period.
+    """
+    counters = counter_points(tables).select(
+        *SERIES,
+        "snapshot_ts",
+        F.col("prev_ts").alias("since"),
+        increase("prev_value", "value").cast("double").alias("amount"),
+        seconds_between("prev_ts", "snapshot_ts").alias("weight"),
+    )
+    others = activity_feed(tables).filter(~F.col("stat_name").isin(*COUNTER_METRICS)).select(
+        *SERIES, "snapshot_ts", F.col("snapshot_ts").alias("since"), F.col("stat_value").cast("double").alias("amount"), F.lit(1.0).alias("weight")
+    )
+    rows = in_periods(counters.unionByName(others), periods, hours)
+    counts = (F.col("since") >= F.col("start_ts")) & F.col("amount").isNotNull()
+
+    def value(side: str) -> Column:
+        counted = counts & (F.col("side") == F.lit(side))
+        return (F.sum(F.when(counted, F.col("amount"))) / F.sum(F.when(counted, F.col("weight")))).alias(f"{side}_value")
+
+    found = rows.groupBy("instance_id", "changed_ts", "stat_name").agg(value("before"), value("after"))
+    ratio = F.when(F.col("before_value") != F.lit(0), F.col("after_value") / F.col("before_value"))
+    return found.join(changes, ["instance_id", "changed_ts"]).select(
+        "instance_id", "changed_ts", "previous_ts", "parameters", "stat_name", "before_value", "after_value", ratio.alias("ratio")
+    )

@@ -77,6 +77,17 @@ def settings_changes(settings: DataFrame) -> DataFrame:
     )
 
 
+def configuration_changes(settings: DataFrame) -> DataFrame:
+    """Each moment at which a server's configured values changed, with the names of the parameters.
+
+    A session's own override changes ``setting`` alone and does not count.
+    """
+    changed = settings_changes(settings).filter(_differs("old_reset_val", "new_reset_val"))
+    return changed.groupBy("instance_id", "changed_ts").agg(
+        F.min("previous_ts").alias("previous_ts"), F.array_sort(F.collect_set("name")).alias("parameters")
+    )
+
+
 def settings_fleet_drift(settings: DataFrame) -> DataFrame:
     """How far the fleet's configured values of each parameter disagree.
 

@@ -142,6 +142,12 @@ def query_shapes(spark: SparkSession, base: str) -> DataFrame:
     return S.query_shapes(FleetTables(spark, base).raw("sessions"))
 
 
+def table_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Which tables the statements of each database work on, for how long, and which nobody uses."""
+    t = FleetTables(spark, base)
+    return Q.table_workload(t.raw("statements"), t.raw("server_catalog"), t.raw("db_catalog"))
+
+
 def runtime_vs_usual(spark: SparkSession, base: str) -> DataFrame:
     """Every running query beside the usual time of its kind, to find runaway queries."""
     t = FleetTables(spark, base)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pgfleet.operators import counters, feed, fleet, rollups
+from pgfleet.operators.settings import configuration_changes
 from pgfleet.plans import activity
 from pgfleet.sources.history import read_feed_history, write_feed_history
 from pgfleet.sources.storage import cut_lineage, run_folder
@@ -169,6 +170,20 @@ def period_comparison(
     return rollups.compare_periods(t.between(*period), t.between(*baseline))
 
 
+def settings_change_impact(spark: SparkSession, base: str, hours: int = 6) -> DataFrame:
+    """Every health metric of a server in the hours before and after each change of its configuration.
+
+    Only the snapshots of those hours enter the computation.  One that lies
+    near several changes counts for each.
+    """
+    t = FleetTables(spark, base)
+    changes = cut_lineage(spark, configuration_changes(t.raw("settings")))
+    periods = rollups.hours_around(changes, hours)
+    near = rollups.in_periods(t.raw("instance_state").select("instance_id", "snapshot_ts"), periods, hours)
+    near = cut_lineage(spark, near.select("instance_id", "snapshot_ts").distinct())
+    return rollups.change_impact(t.only(near, feed.FEED_TABLES), changes, periods, hours)
+
+
 def current_feed(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The full feed of each server's newest snapshot, sorted by server and metric.
 
