@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pgfleet.functions.expressions import utc_day, wal_bytes
 from pgfleet.operators import feed
+from pgfleet.operators.alerts import SERIES, AlertRule, alert_points, alerts_of_days, join_alerts
 from pgfleet.schemas import IDENTITY, K, TABLES
 from pgfleet.sources.ingest import append_new_rows, batch_dates, clean_sessions, read_if_exists
 from pgfleet.sources.tables import FleetTables, drop_copies, unify_session_layout
@@ -79,11 +80,11 @@ def companions(static: FleetTables, states: DataFrame, names: Iterable[str]) ->
     return static.only(states.select(*K).distinct(), names)
 
 
-def feed_for_snapshots(static: FleetTables, states: DataFrame) -> DataFrame:
+def feed_for_snapshots(static: FleetTables, states: DataFrame, families: Iterable[str] = feed.FAMILIES, include_replicas: bool = True) -> DataFrame:
     """The feed of the snapshots in ``states``, reading the other tables as they stand."""
     tables = companions(static, states, [n for n in feed.FEED_TABLES if n != "instance_state"])
     tables.frames["instance_state"] = states
-    return feed.activity_feed(tables)
+    return feed.activity_feed(tables, families, include_replicas)
 
 
 def start_activity_feed(
@@ -128,6 +129,60 @@ def read_feed_stream_history(spark: SparkSession, history: str) -> DataFrame:
     return spark.read.parquet(history).select("instance_id", "snapshot_ts", "stat_name", "stat_value")
 
 
+# -------------------------------------------------------------------- alerts
+
+PIECE_SCHEMA = "instance_id string, stat_name string, opened_ts timestamp, closed_ts timestamp, peak_value bigint, day date"
+
+
+def start_metric_alerts(
+    spark: SparkSession,
+    state_source: str,
+    static: FleetTables,
+    table: str,
+    checkpoint: str,
+    rules: Iterable[AlertRule],
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep a table of alerts on health metrics up to date as snapshots arrive.
+
+    ``table/points/batch_id=N`` holds the values of a micro-batch that can open
+    or close an alert, and ``table/alerts`` the alerts, cut at UTC midnight.
+    Each micro-batch replaces the alerts of the days that it has values for, so
+    a late snapshot corrects them, a replayed batch changes nothing, and the
+    cost does not grow with the history.  ``read_metric_alerts`` gives the
+    alerts as a whole.
+    """
+    rules = list(rules)
+    names = {r.stat_name for r in rules}
+    families = [f for f, metrics in feed.FAMILY_METRICS.items() if names & set(metrics)]
+    replicas = any(n.startswith(feed.REPLICA_PREFIX) for n in names)
+    stream = _file_stream(spark, "instance_state", state_source, files_per_batch)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        found = alert_points(feed_for_snapshots(static, drop_copies(batch, K), families, replicas), rules)
+        folder = f"{table}/points/batch_id={batch_id}"
+        found.write.mode("overwrite").partitionBy("day").parquet(folder)
+        days = batch_dates(s.read.schema(PIECE_SCHEMA).parquet(folder), "day")
+        points = s.read.schema(f"{PIECE_SCHEMA}, batch_id bigint").parquet(f"{table}/points").filter(F.col("day").isin(*days))
+        # A snapshot delivered again in a later batch gives the same point again.
+        pieces = join_alerts(points.drop("batch_id").distinct(), [*SERIES, "day"])
+        pieces.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{table}/alerts")
+
+    return (
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
+def read_metric_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The alerts as they stand after the last micro-batch, those over midnight in one row."""
+    return alerts_of_days(spark.read.schema(PIECE_SCHEMA).parquet(f"{table}/alerts"))
+
+
 # ---------------------------------------------------------- session metrics
 
 
