@@ -15,7 +15,7 @@ from pgfleet.operators import counters, feed, fleet, rollups
 from pgfleet.operators.settings import configuration_changes
 from pgfleet.plans import activity
 from pgfleet.sources.history import read_feed_history, write_feed_history
-from pgfleet.sources.storage import cut_lineage, run_folder
+from pgfleet.sources.storage import cut_lineage, run_folder, stored_copy
 from pgfleet.sources.tables import FleetTables, utc
 
 
@@ -177,10 +177,10 @@ def settings_change_impact(spark: SparkSession, base: str, hours: int = 6) -> Da
     near several changes counts for each.
     """
     t = FleetTables(spark, base)
-    changes = cut_lineage(spark, configuration_changes(t.raw("settings")))
+    changes = stored_copy(spark, configuration_changes(t.raw("settings")), "configuration-changes")
     periods = rollups.hours_around(changes, hours)
     near = rollups.in_periods(t.raw("instance_state").select("instance_id", "snapshot_ts"), periods, hours)
-    near = cut_lineage(spark, near.select("instance_id", "snapshot_ts").distinct())
+    near = stored_copy(spark, near.select("instance_id", "snapshot_ts").distinct(), "snapshots-near-changes")
     return rollups.change_impact(t.only(near, feed.FEED_TABLES), changes, periods, hours)
 
 

@@ -48,3 +48,14 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
+
+
+def stored_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    Unlike a checkpoint, files have a known size, by which Spark decides
+    whether a join can broadcast them.
+    """
+    folder = run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
