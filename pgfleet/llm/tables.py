@@ -7,7 +7,9 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pgfleet.sources.storage import run_folder
+from pgfleet.sources.storage import run_folder, small
+
+__all__ = ["discard", "numbered", "small", "stored"]
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -50,8 +52,3 @@ def numbered(df: DataFrame, order: str, position: str, within: str | None = None
         .withColumn(position, F.col("_start") + F.col("_rank") - 1)
         .drop("_range", "_start", "_rank")
     )
-
-
-def small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
-    """``df`` marked for a broadcast join if it has few, narrow rows; unchanged beyond that."""
-    return F.broadcast(df) if df.count() <= rows else df

@@ -9,6 +9,9 @@ date of the snapshot so that readers filtering on time prune partitions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -16,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from pgfleet.functions.expressions import utc_day
 from pgfleet.operators.catalog import flat
 from pgfleet.schemas import CATALOG_LISTS, IDENTITY, K, KD, TABLES
+from pgfleet.sources.storage import small, stored_copy
 from pgfleet.sources.tables import FleetTables, drop_copies, unify_session_layout
 
 DATE_COL = "snapshot_date"
@@ -42,21 +46,61 @@ def batch_dates(rows: DataFrame, column: str = DATE_COL) -> list:
     return [r[0] for r in rows.select(column).distinct().collect()]
 
 
-def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, identity: list[str]) -> None:
-    """Append the rows whose identity the table at ``path`` does not hold yet.
+@contextmanager
+def unsorted_partitions(spark: SparkSession, dates: int = 8) -> Iterator[None]:
+    """Write date partitions side by side instead of sorting every task's rows by date first.
+
+    Tasks with rows of more than ``dates`` dates sort the remaining ones.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, dates)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
-    The anti-join makes the load idempotent: a rerun, or a retried
-    micro-batch, writes nothing twice.  Only the date partitions present in
-    ``rows`` are read from the target (static partition pruning on the
-    batch's dates).
+def new_rows(spark: SparkSession, rows: DataFrame, path: str, identity: list[str]) -> DataFrame:
+    """One row of each identity that the table at ``path`` does not hold, with its date.
+
+    Most snapshots arrive once.  The others are found by hashes, and only their
+    rows are compared with each other and with the table; all other rows, with
+    their long texts, stay where they are read.  Two keys of one hash cost a
+    needless comparison and no row.  Only the date partitions present in
+    ``rows`` are read from the target.
     """
-    rows = rows.withColumn(DATE_COL, utc_day("snapshot_ts"))
+    snapshot = F.xxhash64(*K).alias("_snapshot")
+    rows = rows.select("*", utc_day("snapshot_ts").alias(DATE_COL), snapshot)
+    counts = rows.groupBy("_snapshot", F.xxhash64(*identity).alias("_row")).count()
+    repeated = counts.filter(F.col("count") > F.lit(1)).select("_snapshot")
     existing = read_if_exists(spark, path)
     if existing is not None:
         dates = batch_dates(rows)
-        seen = existing.filter(F.col(DATE_COL).isin(*dates)).select(DATE_COL, *identity)
-        rows = rows.join(seen, [DATE_COL] + identity, "left_anti")
-    rows.write.mode("append").partitionBy(DATE_COL).parquet(path)
+        existing = existing.filter(F.col(DATE_COL).isin(*dates)).select("*", snapshot)
+        begun = existing.select("_snapshot").distinct().join(rows.select("_snapshot").distinct(), "_snapshot")
+        repeated = repeated.unionByName(begun)
+    repeated = small(stored_copy(spark, repeated.distinct(), "repeated-snapshots"))
+    compared = rows.join(repeated, "_snapshot", "left_semi").dropDuplicates(identity)
+    if existing is not None:
+        seen = existing.join(repeated, "_snapshot", "left_semi").select(DATE_COL, *identity)
+        compared = compared.join(seen, [DATE_COL] + identity, "left_anti")
+    return rows.join(repeated, "_snapshot", "left_anti").unionByName(compared).drop("_snapshot")
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, identity: list[str]) -> None:
+    """Append one row of each identity, unless the table at ``path`` holds it already.
+
+    So a rerun, or a retried micro-batch, writes nothing twice.
+    """
+    new = new_rows(spark, rows, path, identity)
+    with unsorted_partitions(spark):
+        new.write.mode("append").partitionBy(DATE_COL).parquet(path)
+
+
+def session_rows(raw: DataFrame) -> DataFrame:
+    """Session deliveries in the unified layout, copies included."""
+    return unify_session_layout(raw).select(*SESSION_COLUMNS)
 
 
 def clean_sessions(raw: DataFrame) -> DataFrame:
@@ -67,7 +111,7 @@ def clean_sessions(raw: DataFrame) -> DataFrame:
 def ingest_sessions(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Load session deliveries (either layout) into the clean sessions table."""
     raw = spark.read.schema(TABLES["sessions"]).parquet(source)
-    append_new_rows(spark, clean_sessions(raw), table, IDENTITY["sessions"])
+    append_new_rows(spark, session_rows(raw), table, IDENTITY["sessions"])
     return spark.read.parquet(table).select(*SESSION_COLUMNS)
 
 
@@ -75,7 +119,7 @@ def ingest_statements(spark: SparkSession, source: str, table: str) -> DataFrame
     """Load statement-statistics snapshots into a clean typed table."""
     raw = spark.read.schema(TABLES["statements"]).parquet(source)
     cols = [f.name for f in TABLES["statements"].fields]
-    append_new_rows(spark, drop_copies(raw, IDENTITY["statements"]), table, IDENTITY["statements"])
+    append_new_rows(spark, raw, table, IDENTITY["statements"])
     return spark.read.parquet(table).select(*cols)
 
 
@@ -103,7 +147,7 @@ def ingest_catalog(spark: SparkSession, source: str, folder: str) -> dict[str, D
     for name in CATALOG_LISTS:
         path = f"{folder}/{name}"
         rows = flat(dumps, name)
-        append_new_rows(spark, rows.dropDuplicates(KD + CATALOG_IDENTITY[name]), path, KD + CATALOG_IDENTITY[name])
+        append_new_rows(spark, rows, path, KD + CATALOG_IDENTITY[name])
         out[name] = spark.read.parquet(path).drop(DATE_COL)
     return out
 
@@ -163,7 +207,7 @@ def write_clean_snapshot_tables(spark: SparkSession, tables: FleetTables, folder
     for name in ["instance_state", "database_stats", "bgwriter", "replica_status"]:
         ident = IDENTITY[name] or [f.name for f in TABLES[name].fields]
         paths[name] = f"{folder}/{name}"
-        append_new_rows(spark, tables.clean(name), paths[name], ident)
+        append_new_rows(spark, tables.raw(name), paths[name], ident)
     return paths
 
 
