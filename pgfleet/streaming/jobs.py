@@ -25,7 +25,7 @@ from pgfleet.functions.expressions import utc_day, wal_bytes
 from pgfleet.operators import feed
 from pgfleet.operators.alerts import SERIES, AlertRule, alert_points, alerts_of_days, join_alerts
 from pgfleet.schemas import IDENTITY, K, TABLES
-from pgfleet.sources.ingest import append_new_rows, batch_dates, clean_sessions, read_if_exists
+from pgfleet.sources.ingest import append_new_rows, batch_dates, read_if_exists, session_rows
 from pgfleet.sources.tables import FleetTables, drop_copies, unify_session_layout
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -46,14 +46,14 @@ def start_sessions_ingest(
 ) -> StreamingQuery:
     """Continuously load session deliveries into the clean sessions table.
 
-    Each micro-batch is deduplicated and appended with an anti-join against
-    the rows already stored, so a micro-batch replayed after a failure adds
-    nothing twice, and late snapshots are stored however late they arrive.
+    Rows that a micro-batch repeats, or that are stored already, are left out,
+    so a micro-batch replayed after a failure adds nothing twice, and late
+    snapshots are stored however late they arrive.
     """
     stream = _file_stream(spark, "sessions", source, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch.sparkSession, clean_sessions(batch), table, IDENTITY["sessions"])
+        append_new_rows(batch.sparkSession, session_rows(batch), table, IDENTITY["sessions"])
 
     return (
         stream.writeStream.foreachBatch(write_batch)
