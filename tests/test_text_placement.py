@@ -26,3 +26,11 @@ def test_running_query_delivered_twice_counts_once(spark):
     stored = spark.createDataFrame([("a", HOUR, 1, 7, q, text, 2, 6.0, 0.0, 0.0) for q, text in ((1, "SELECT $1"), (2, "select  2"), (3, "begin"))], TABLES["statements"])
     databases = spark.createDataFrame([("a", HOUR, [], [(7, "d")], [])], TABLES["server_catalog"])
     assert [(r["age_ms"], r["usual_ms"]) for r in Q.runtime_vs_usual(sessions, stored, databases).collect()] == [(0, 3.0)]
+
+
+def test_workload_classes_carry_the_newest_text(spark, sf0001):
+    stored = FleetTables(spark, sf0001).raw("statements")
+    assert "query" not in Q.workload_features(Q.statement_deltas(stored)).columns
+    deltas = Q.statement_deltas(stored).groupBy(*Q.STATEMENT).agg(F.max_by("query", "snapshot_ts").alias("query"))
+    found = activity.workload_clustering(spark, sf0001).select(*Q.STATEMENT, "query").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, deltas.collect()))
