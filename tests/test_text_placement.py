@@ -34,3 +34,8 @@ def test_workload_classes_carry_the_newest_text(spark, sf0001):
     deltas = Q.statement_deltas(stored).groupBy(*Q.STATEMENT).agg(F.max_by("query", "snapshot_ts").alias("query"))
     found = activity.workload_clustering(spark, sf0001).select(*Q.STATEMENT, "query").collect()
     assert sorted(map(tuple, found)) == sorted(map(tuple, deltas.collect()))
+
+
+@pytest.mark.parametrize("name", ["db_tables_size"])
+def test_flattened_dumps_are_not_broadcast(spark, sf0001, name):
+    assert "Broadcast" not in plan_of(getattr(catalog, name)(spark, sf0001))
