@@ -36,6 +36,11 @@ def test_workload_classes_carry_the_newest_text(spark, sf0001):
     assert sorted(map(tuple, found)) == sorted(map(tuple, deltas.collect()))
 
 
+def test_statement_shares_do_not_shuffle_statements(spark, sf0001):
+    plan = plan_of(activity.top_queries(spark, sf0001))
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("name", ["db_tables_size"])
 def test_flattened_dumps_are_not_broadcast(spark, sf0001, name):
     assert "Broadcast" not in plan_of(getattr(catalog, name)(spark, sf0001))
