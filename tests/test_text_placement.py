@@ -41,6 +41,6 @@ def test_statement_shares_do_not_shuffle_statements(spark, sf0001):
     assert "Window" not in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["db_tables_size", "table_size_report"])
+@pytest.mark.parametrize("name", ["db_tables_size", "table_size_report", "db_indexes_size"])
 def test_flattened_dumps_are_not_broadcast(spark, sf0001, name):
     assert "Broadcast" not in plan_of(getattr(catalog, name)(spark, sf0001))
