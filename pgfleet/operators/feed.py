@@ -116,20 +116,18 @@ def session_flags(sessions: DataFrame, dba_marker: str = DBA_MARKER) -> DataFram
     )
 
 
-def session_aggregates(sessions: DataFrame, dba_marker: str = DBA_MARKER, deduplicate: bool = True) -> DataFrame:
+def session_aggregates(sessions: DataFrame, dba_marker: str = DBA_MARKER) -> DataFrame:
     """The seventeen session metrics per snapshot, in one aggregation.
 
     ``sessions`` are session rows in the unified layout.  They are reduced to
-    ``session_flags`` first; with ``deduplicate`` the copies are dropped on
-    that narrow form (map-side first, then by (K, pid)), and the metrics are
-    pre-aggregated per K before the final exchange.  Counts use ``count_if``
-    and maxima ``max(CASE ...)`` so the table is scanned once; ages are
-    milliseconds rounded half to even while the one-second thresholds
-    compare the unrounded microseconds.
+    ``session_flags`` first; copies are dropped on that narrow form
+    (map-side first, then by (K, pid)), and the metrics are pre-aggregated
+    per K before the final exchange.  Counts use ``count_if`` and maxima
+    ``max(CASE ...)`` so the table is scanned once; ages are milliseconds
+    rounded half to even while the one-second thresholds compare the
+    unrounded microseconds.
     """
-    flags = session_flags(sessions, dba_marker)
-    if deduplicate:
-        flags = flags.dropDuplicates(K + ["pid"])
+    flags = session_flags(sessions, dba_marker).dropDuplicates(K + ["pid"])
     active, idle_in, lock = F.col("is_active"), F.col("is_idle_in"), F.col("is_lock")
     vacuum, dba, plain, not_idle = F.col("is_vacuum"), F.col("is_dba"), F.col("is_plain"), F.col("is_not_idle")
     q_us, s_us, x_us = F.col("q_us"), F.col("s_us"), F.col("x_us")

@@ -199,9 +199,8 @@ def session_metric_stream(sessions: DataFrame, lateness: str = "10 minutes") ->
     earlier can be newer than the row's arrival.
     """
     on_time = (F.col("ingest_ts") - F.col("snapshot_ts")) <= F.expr(f"INTERVAL {lateness}")
-    s = unify_session_layout(sessions).filter(on_time)
-    s = s.withWatermark("snapshot_ts", lateness).dropDuplicates(IDENTITY["sessions"])
-    agg = feed.session_aggregates(s, deduplicate=False)
+    s = unify_session_layout(sessions).filter(on_time).withWatermark("snapshot_ts", lateness)
+    agg = feed.session_aggregates(s)
     return feed.stack_columns(agg, K, feed.FAMILY_METRICS["session"])
 
 

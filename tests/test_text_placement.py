@@ -11,6 +11,7 @@ from pgfleet.operators import statements as Q
 from pgfleet.plans import activity, catalog
 from pgfleet.schemas import TABLES
 from pgfleet.sources.tables import FleetTables
+from pgfleet.streaming.jobs import session_metric_stream
 
 HOUR = dt.datetime(2026, 11, 2, 1)
 
@@ -44,3 +45,8 @@ def test_statement_shares_do_not_shuffle_statements(spark, sf0001):
 @pytest.mark.parametrize("name", ["db_tables_size", "table_size_report", "db_indexes_size"])
 def test_flattened_dumps_are_not_broadcast(spark, sf0001, name):
     assert "Broadcast" not in plan_of(getattr(catalog, name)(spark, sf0001))
+
+
+def test_session_metric_stream_drops_copies_without_their_texts(spark):
+    plan = plan_of(session_metric_stream(spark.createDataFrame([], TABLES["sessions"])))
+    assert "first(is_active" in plan and "first(query" not in plan
