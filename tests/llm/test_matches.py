@@ -122,6 +122,15 @@ def test_every_passage_keeps_one_copy(spark):
     assert {k: (x["start_word"], x["end_word"]) for k, x in found.items()} == {(0, True): (60, 110), (1, False): (0, 50), (1, True): (50, 200), (2, False): (0, 150)}
 
 
+def test_passage_search_leaves_only_what_its_result_reads(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("pgfleet.sources.storage.checkpoint_root", lambda spark: str(tmp_path))
+    r = np.random.default_rng(7)
+    first, second = words_of(r, 150), words_of(r, 150)
+    second[:60] = first[40:100]
+    assert set(passages_of(spark, [first, second])) == {(0, True), (1, False)}
+    assert {p.name.rsplit("-", 1)[0] for p in (tmp_path / "pgfleet").iterdir()} == {"copies", "pieces"}
+
+
 @pytest.mark.parametrize(("changed", "least"), [(0.1, 1.0), (0.15, 0.95), (0.2, 0.85), (0.25, 0.7)])
 def test_changed_passages_are_found(spark, changed, least):
     """Passages of 60 words with some of them replaced, up to the share that may differ."""
