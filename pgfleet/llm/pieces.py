@@ -61,15 +61,16 @@ class Pieces(dict):
         super().__init__(known)
         self.tokenizer, self.words, self.value, self.lead, self.known = tokenizer, words, value, lead, known
         self.bare = self if bare is None else bare  # for what follows inside a piece, without a lead
+        self.limit, self.plain = MEMORY + len(known), Words.PLAIN.fullmatch
 
     def __missing__(self, piece: str) -> Any:
-        if self.lead and (not piece or piece.isspace()):
-            raise SpaceRun
-        if len(self) > MEMORY + len(self.known):
+        if len(self) > self.limit:
             self.clear()
             self.update(self.known)
-        if Words.PLAIN.fullmatch(piece):
+        if self.plain(piece):
             found = self.value(self.words.ids(self.lead, piece))
+        elif self.lead and (not piece or piece.isspace()):
+            raise SpaceRun
         elif signed := self.SIGNED.fullmatch(piece):
             found = self[signed[1]] + self.bare[signed[2]]
         else:
@@ -116,4 +117,5 @@ def token_counter(path: str, single: tuple[str, ...]) -> PieceTokenizer:
 def id_packer(path: str, packed: str) -> PieceTokenizer:
     """Gives token ids as bytes of the packed type; shared by all tasks of a worker."""
     unit = np.dtype(packed).char
-    return PieceTokenizer(path, lambda ids: struct.pack(f"<{len(ids)}{unit}", *ids))
+    packers = [struct.Struct(f"<{n}{unit}").pack for n in range(32)]
+    return PieceTokenizer(path, lambda ids: packers[len(ids)](*ids) if len(ids) < 32 else struct.pack(f"<{len(ids)}{unit}", *ids))

@@ -69,9 +69,13 @@ def symbol_counts(tokens: DataFrame, packed: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                ids = b"".join(batch.column("ids").slice(start, 256).to_pylist())
-                total += np.bincount(np.frombuffer(ids, packed), minlength=size)
+            column = batch.column("ids")
+            if not len(column):
+                continue
+            ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+            ids = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view(packed)
+            for start in range(0, len(ids), BLOCK):
+                total += np.bincount(ids[start : start + BLOCK], minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"symbol": pa.array(seen, pa.int64()), "n": pa.array(total[seen], pa.int64())})
 
