@@ -15,7 +15,7 @@ from pgfleet.llm import near_duplicates
 from pgfleet.llm.decontamination import find_contamination
 from pgfleet.llm.near_duplicates import link_near_duplicates
 from pgfleet.llm.neighbour_graph import search_neighbours
-from pgfleet.llm.passages import repeated_passages
+from pgfleet.llm.passages import align, all_chains, chain, repeated_passages
 from pgfleet.llm.shingles import SPACES, grams, slices, word_hashes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -115,6 +115,22 @@ def test_shared_passages_are_found(spark, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_groups_of_seeds_are_chained_at_once():
+    r = np.random.default_rng(6)
+    groups = [(np.cumsum(r.integers(1, 60, n)), np.cumsum(r.integers(1 - 20 * (n % 3 == 0), 60, n)) + 400) for n in r.integers(1, 12, 300)]
+    starts = np.cumsum([0, *[len(a) for a, _ in groups]])[:-1]
+    seeds, ends = all_chains(starts, *[np.concatenate(x) for x in zip(*groups, strict=True)])
+    expected = [[int(s) + i for i in line] for s, (a, b) in zip(starts, groups, strict=True) for line in chain(a, b)]
+    assert sorted(x.tolist() for x in np.split(seeds, ends[:-1])) == sorted(expected)
+
+
+def test_passages_are_aligned_at_once():
+    x, kinds = np.arange(100, 140), pa.list_(pa.int32())
+    y = np.concatenate([[1, 2], x[5:20], [3], x[20:30], [4, 5, 6]])  # a word is added in the middle
+    found = align(*[pa.array([v, v], kinds) for v in (x, y, [8, 22], [5, 20])], np.array([0, 0]), np.array([0, 0]))
+    assert [v.tolist() for v in found] == [[5, 5], [30, 30], [2, 2], [28, 28], [25, 25]]
+
+
 def words_of(r, n):
     """Made-up words."""
     return [f"w{x}" for x in r.integers(0, 10_000_000, n)]
